@@ -69,3 +69,15 @@ def append_promoted(spark, hist: DataFrame, calc_path: str, late: str = "drop")
     if count:
         new_rows.write.mode("append").parquet(calc_path)
     return count
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# The deduplicated history: the row of each key with the smallest file_seq.
+HIST_SQL_CTE = """
+hist AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY n_name, id, version ORDER BY file_seq) AS _rn
+    FROM edit_history) WHERE _rn = 1)
+"""
+
+LAST_EDIT_SQL = "SELECT max(ts) AS last_ts FROM edit_history"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadedits.functions.geo import mercator_point, point_set
+from roadedits.operators.history import HIST_SQL_CTE
 
 POINT_ARRAY = "array<struct<x:double,y:double>>"
 
@@ -164,3 +165,82 @@ def unresolved_refs(hist: DataFrame, dump: DataFrame) -> DataFrame:
               .select(F.col("id").alias("ref")))
     known = placed.unionByName(dump.select(F.col("id").alias("ref")))
     return refs.join(known, "ref", "left_anti").select("id", "version", "ref")
+
+
+# Reference SQL (DuckDB).  Projection of degrees to web-Mercator metres.
+def mercator_sql(lon: str, lat: str) -> tuple[str, str]:
+    x = f"6378137.0 * radians(greatest(least({lon}, 179.999999), -179.999999))"
+    y = (f"6378137.0 * ln(tan(pi() / 4 + radians(greatest(least({lat}, 89.999999), -89.999999)) / 2))")
+    return x, y
+
+
+_NX, _NY = mercator_sql("lon", "lat")
+
+# Placed node rows and dump positions, then way and relation point sets.
+POINTS_SQL_CTE = f"""
+npos AS (SELECT id AS pid, version AS pver, ts AS pts, {{'x': {_NX}, 'y': {_NY}}} AS pt
+         FROM hist WHERE n_name = 'node' AND lat IS NOT NULL AND lon IS NOT NULL),
+dpos AS (SELECT id AS did, {{'x': {_NX}, 'y': {_NY}}} AS dpt FROM node_dump),
+wrefs AS (SELECT DISTINCT id AS wid, version AS wver, ts AS at, unnest(nodes) AS n
+          FROM hist WHERE n_name = 'way'),
+wres AS (SELECT r.wid, r.wver, r.n, arg_max(p.pt, p.pver) AS hpt
+         FROM wrefs r LEFT JOIN npos p ON p.pid = r.n AND p.pts >= r.at
+         GROUP BY r.wid, r.wver, r.n),
+wpts AS (SELECT w.id, w.version,
+           (SELECT CASE WHEN count(*) > 0 THEN list_sort(list_distinct(list(q))) END
+              FROM (SELECT coalesce(x.hpt, d.dpt) AS q FROM wres x LEFT JOIN dpos d ON d.did = x.n
+                    WHERE x.wid = w.id AND x.wver = w.version) WHERE q IS NOT NULL) AS points
+         FROM hist w WHERE w.n_name = 'way'),
+rmem AS (SELECT DISTINCT id AS rid, version AS rver, ts AS at, unnest(members) AS m
+         FROM hist WHERE n_name = 'relation'),
+rnode AS (SELECT r.rid, r.rver, r.m.ref AS n, arg_max(p.pt, p.pver) AS hpt
+          FROM rmem r LEFT JOIN npos p ON p.pid = r.m.ref AND p.pts >= r.at
+          WHERE r.m.type = 'node' GROUP BY r.rid, r.rver, r.m.ref),
+rnode_pts AS (SELECT x.rid, x.rver, coalesce(x.hpt, d.dpt) AS q FROM rnode x LEFT JOIN dpos d ON d.did = x.n),
+wtimes AS (SELECT w.id, w.version, w.ts, p.points FROM hist w JOIN wpts p ON p.id = w.id AND p.version = w.version
+           WHERE w.n_name = 'way'),
+rway AS (SELECT r.rid, r.rver, r.m.ref AS wref, arg_max_null(w.points, w.version) AS points
+         FROM rmem r JOIN wtimes w ON w.id = r.m.ref AND w.ts >= r.at
+         WHERE r.m.type = 'way' GROUP BY r.rid, r.rver, r.m.ref),
+rway_pts AS (SELECT rid, rver, unnest(points) AS q FROM rway),
+rall AS (SELECT * FROM rnode_pts UNION ALL SELECT * FROM rway_pts),
+rpts AS (SELECT h.id, h.version,
+           (SELECT CASE WHEN count(*) > 0 THEN list_sort(list_distinct(list(q))) END
+              FROM rall a WHERE a.rid = h.id AND a.rver = h.version AND a.q IS NOT NULL) AS points
+         FROM hist h WHERE h.n_name = 'relation'),
+hp AS (
+  SELECT n_name, id, version, ts, osm_user, mode, tags,
+         CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN [{{'x': {_NX}, 'y': {_NY}}}] END AS points,
+         (lat IS NOT NULL AND lon IS NOT NULL) AS point_is_set
+  FROM hist WHERE n_name = 'node'
+  UNION ALL
+  SELECT h.n_name, h.id, h.version, h.ts, h.osm_user, h.mode, h.tags, p.points, true
+  FROM hist h JOIN wpts p ON p.id = h.id AND p.version = h.version WHERE h.n_name = 'way'
+  UNION ALL
+  SELECT h.n_name, h.id, h.version, h.ts, h.osm_user, h.mode, h.tags, p.points, false
+  FROM hist h JOIN rpts p ON p.id = h.id AND p.version = h.version WHERE h.n_name = 'relation')
+"""
+
+NODE_POINTS_SQL = f"""
+WITH {HIST_SQL_CTE}
+SELECT id, version, {_NX} AS x, {_NY} AS y
+FROM hist WHERE n_name = 'node' AND lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+WAY_POINTS_INTENT_SQL = f"WITH {HIST_SQL_CTE}, {POINTS_SQL_CTE} SELECT id, version, points FROM wpts"
+
+RELATION_POINTS_SQL = f"WITH {HIST_SQL_CTE}, {POINTS_SQL_CTE} SELECT id, version, points FROM rpts"
+
+POINT_KINDS_SQL = f"""
+WITH {HIST_SQL_CTE}, {POINTS_SQL_CTE}
+SELECT n_name, id, version, CAST(coalesce(len(list_distinct(points)), 0) AS INTEGER) AS n_points,
+  CASE WHEN len(list_distinct(points)) = 1 THEN 'Point' WHEN len(list_distinct(points)) >= 2 THEN 'MultiPoint' END AS kind
+FROM hp
+"""
+
+UNRESOLVED_REFS_SQL = f"""
+WITH {HIST_SQL_CTE}
+SELECT DISTINCT id, version, ref FROM (SELECT id, version, unnest(nodes) AS ref FROM hist WHERE n_name = 'way') r
+WHERE ref NOT IN (SELECT id FROM hist WHERE n_name = 'node' AND lat IS NOT NULL AND lon IS NOT NULL)
+  AND ref NOT IN (SELECT id FROM node_dump)
+"""

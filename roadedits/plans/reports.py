@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from roadedits.functions import geo
 from roadedits.functions.tags import FLAG_COLUMNS
-from roadedits.operators.changes import FLAG_OUTPUT, flag_changes, watched_rows
+from roadedits.operators.changes import (FLAG_OUTPUT, TAG_VALUES_SQL, WATCHED_SQL_PREDICATE, flag_changes, flag_sql,
+                                         watched_rows)
+from roadedits.operators.history import HIST_SQL_CTE
+from roadedits.operators.points import POINTS_SQL_CTE
 from roadedits.operators.sizing import bounded_broadcast
 from roadedits.operators.spatial import country_filter, points_in_towns, town_areas
 
@@ -133,3 +136,125 @@ def edit_towns(hist_pts: DataFrame, polygons: DataFrame, cell: float | None = No
     """Every (version, town area) pair where a point of the version lies in the area."""
     rows = hist_pts.filter(F.col("points").isNotNull())
     return points_in_towns(rows, ["n_name", "id", "version"], town_areas(polygons), cell)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Point classes against polygon edges: 1 on an edge, 2 inside by the even-odd rule, else 0.
+_ON_EDGE_SQL = ("((e.bx - e.ax) * (h.p.y - e.ay) - (e.by - e.ay) * (h.p.x - e.ax) = 0 "
+                "AND h.p.x BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
+                "AND h.p.y BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by))")
+_CROSS_SQL = ("CASE WHEN (e.ay > h.p.y) <> (e.by > h.p.y) "
+              "AND h.p.x < (e.bx - e.ax) * (h.p.y - e.ay) / (e.by - e.ay) + e.ax THEN 1 ELSE 0 END")
+
+
+def area_edges_sql(name: str, source: str, key_cols: str) -> str:
+    """CTEs ``{name}_edge``: every ring edge of every polygon of ``source`` rows, tagged with a polygon id."""
+    return f"""
+{name}_poly AS (SELECT {key_cols}, row_number() OVER () AS pid, poly FROM (SELECT {key_cols}, unnest(way) AS poly FROM {source})),
+{name}_ring AS (SELECT {key_cols}, pid, unnest(poly) AS ring FROM {name}_poly),
+{name}_ri AS (SELECT {key_cols}, pid, ring, unnest(range(1, len(ring))) AS i FROM {name}_ring),
+{name}_edge AS (SELECT {key_cols}, pid, ring[i].x AS ax, ring[i].y AS ay, ring[i + 1].x AS bx, ring[i + 1].y AS by
+                FROM {name}_ri)
+"""
+
+
+COUNTRY_SQL_CTE = f"""
+country AS (SELECT osm_id AS cid, way FROM area_polygons WHERE admin_level = '2'
+            AND osm_id = (SELECT min(osm_id) FROM area_polygons WHERE admin_level = '2')),
+{area_edges_sql('c', 'country', 'cid')},
+hpts AS (SELECT DISTINCT n_name, id, version, unnest(points) AS p FROM hp WHERE points IS NOT NULL),
+pcls AS (SELECT h.n_name, h.id, h.version, h.p, e.pid,
+           bool_or({_ON_EDGE_SQL}) AS on_edge, sum({_CROSS_SQL}) AS crossings
+         FROM hpts h CROSS JOIN c_edge e GROUP BY h.n_name, h.id, h.version, h.p, e.pid),
+rcls AS (SELECT n_name, id, version, p,
+           max(CASE WHEN on_edge THEN 1 WHEN crossings % 2 = 1 THEN 2 ELSE 0 END) AS c
+         FROM pcls GROUP BY n_name, id, version, p),
+rin AS (SELECT n_name, id, version, max(c) >= 1 AS touches, min(c) >= 1 AND max(c) = 2 AS inside
+        FROM rcls GROUP BY n_name, id, version)
+"""
+
+_BASE_SQL = f"WITH {HIST_SQL_CTE}, {POINTS_SQL_CTE}, {COUNTRY_SQL_CTE}"
+
+COUNTRY_WITHIN_SQL = f"{_BASE_SQL} SELECT n_name, id, version FROM rin WHERE inside"
+COUNTRY_INTERSECTS_SQL = f"{_BASE_SQL} SELECT n_name, id, version FROM rin WHERE touches"
+
+_FLAG_COLS_SQL = ", ".join(FLAG_COLUMNS)
+_SUMS_SQL = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in FLAG_COLUMNS)
+
+_WITHIN_FLAGS_SQL = f"""
+wrows AS (SELECT hp.n_name, hp.id, hp.version, hp.ts, hp.osm_user, hp.mode, {TAG_VALUES_SQL}
+          FROM hp JOIN rin USING (n_name, id, version)
+          WHERE rin.inside AND hp.ts >= TIMESTAMP '2021-09-10 00:00:00' AND ({WATCHED_SQL_PREDICATE})),
+wflags AS (SELECT n_name, id, version, ts, osm_user, mode, {flag_sql('id')} FROM wrows)
+"""
+
+_TOUCH_FLAGS_SQL = f"""
+trows AS (SELECT hp.n_name, hp.id, hp.version, hp.ts, hp.osm_user, hp.mode, hp.points, {TAG_VALUES_SQL}
+          FROM hp JOIN rin USING (n_name, id, version)
+          WHERE rin.touches AND ({WATCHED_SQL_PREDICATE})),
+tflags AS (SELECT n_name, id, version, ts, osm_user, mode, points, {flag_sql('id')} FROM trows)
+"""
+
+_CONTEST_SQL = "(SELECT DISTINCT osm_user FROM participants WHERE list_name = 'contest')"
+
+EDIT_FLAGS_SQL = f"{_BASE_SQL}, {_WITHIN_FLAGS_SQL} SELECT n_name, id, version, ts, osm_user, mode, {_FLAG_COLS_SQL} FROM wflags"
+
+REPORT_USERS_SQL = f"""{_BASE_SQL}, {_WITHIN_FLAGS_SQL}
+SELECT osm_user, mode, {_SUMS_SQL} FROM wflags WHERE osm_user IN {_CONTEST_SQL} GROUP BY osm_user, mode"""
+
+REPORT_USER_DAYS_SQL = f"""{_BASE_SQL}, {_TOUCH_FLAGS_SQL}
+SELECT strftime(ts, '%d.%m') AS day, osm_user, mode, {_SUMS_SQL}
+FROM tflags WHERE osm_user IN {_CONTEST_SQL} GROUP BY 1, 2, 3"""
+
+REPORT_DAYS_SQL = f"""{_BASE_SQL}, {_TOUCH_FLAGS_SQL}
+SELECT strftime(ts, '%d.%m') AS day, mode, {_SUMS_SQL} FROM tflags GROUP BY 1, 2"""
+
+
+def _town_days_sql(user_filter: str, area_filter: str) -> str:
+    return f"""{_BASE_SQL}, {_TOUCH_FLAGS_SQL},
+grp AS (SELECT n_name, id, strftime(ts, '%d.%m') AS day, osm_user, mode, {_SUMS_SQL},
+          list_distinct(flatten(list(points))) AS pts
+        FROM tflags WHERE {user_filter} GROUP BY 1, 2, 3, 4, 5),
+town_rows AS (SELECT osm_id AS tid, name AS town, way FROM area_polygons
+              WHERE place IN ('city', 'town') AND {area_filter}),
+{area_edges_sql('t', 'town_rows', 'tid, town')},
+gpts AS (SELECT n_name, id, day, osm_user, mode, unnest(pts) AS p FROM grp),
+tcls AS (SELECT h.n_name, h.id, h.day, h.osm_user, h.mode, h.p, e.tid, e.town, e.pid,
+           bool_or({_ON_EDGE_SQL}) AS on_edge, sum({_CROSS_SQL}) AS crossings
+         FROM gpts h JOIN t_edge e ON true GROUP BY ALL),
+hits AS (SELECT DISTINCT n_name, id, day, osm_user, mode, town FROM tcls WHERE on_edge OR crossings % 2 = 1)
+SELECT h.town, h.day, h.mode, list_sort(list_distinct(list(h.osm_user))) AS users,
+  {", ".join(f"CAST(sum(g.{c}) AS BIGINT) AS {c}" for c in FLAG_COLUMNS)}
+FROM hits h JOIN grp g USING (n_name, id, day, osm_user, mode)
+GROUP BY h.town, h.day, h.mode"""
+
+
+REPORT_TOWN_DAYS_SQL = _town_days_sql(f"osm_user IN {_CONTEST_SQL}", "true")
+REPORT_BIG_TOWN_DAYS_SQL = _town_days_sql("true", f"way_area >= {BIG_TOWN_AREA}")
+
+REPORT_TAG_USERS_SQL = f"""WITH {HIST_SQL_CTE}
+SELECT osm_user, count(*) AS n FROM hist
+WHERE map_contains(tags, 'maxspeed:type') AND ts >= TIMESTAMP '2021-09-10 00:00:00'
+  AND osm_user IN (SELECT osm_user FROM participants WHERE list_name = 'speed_type')
+GROUP BY osm_user"""
+
+WAY_LINES_SQL = f"""{_BASE_SQL}
+SELECT hp.id, hp.version, hp.tags,
+  [{{'lon': degrees(q.x / 6378137.0), 'lat': degrees(2 * atan(exp(q.y / 6378137.0)) - pi() / 2)}}
+   FOR q IN hp.points] AS line
+FROM hp JOIN rin USING (n_name, id, version)
+WHERE hp.n_name = 'way' AND len(hp.points) >= 2 AND rin.inside
+ORDER BY hp.id, hp.version LIMIT 100"""
+
+EDIT_TOWNS_SQL = f"""WITH {HIST_SQL_CTE}, {POINTS_SQL_CTE},
+town_rows AS (SELECT osm_id AS tid, name AS town, way FROM area_polygons WHERE place IN ('city', 'town')),
+{area_edges_sql('t', 'town_rows', 'tid, town')},
+tbox AS (SELECT tid, min(least(ax, bx)) AS x0, max(greatest(ax, bx)) AS x1,
+                min(least(ay, "by")) AS y0, max(greatest(ay, "by")) AS y1 FROM t_edge GROUP BY tid),
+hpts AS (SELECT DISTINCT n_name, id, version, unnest(points) AS p FROM hp WHERE points IS NOT NULL),
+cand AS (SELECT h.*, b.tid FROM hpts h JOIN tbox b
+         ON h.p.x BETWEEN b.x0 AND b.x1 AND h.p.y BETWEEN b.y0 AND b.y1),
+tcls AS (SELECT h.n_name, h.id, h.version, h.p, e.tid, e.town, e.pid,
+           bool_or({_ON_EDGE_SQL}) AS on_edge, sum({_CROSS_SQL}) AS crossings
+         FROM cand h JOIN t_edge e ON e.tid = h.tid GROUP BY ALL)
+SELECT DISTINCT n_name, id, version, tid AS town_id, town FROM tcls WHERE on_edge OR crossings % 2 = 1"""
