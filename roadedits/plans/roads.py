@@ -94,18 +94,28 @@ def _near_box_lamps(lamps: DataFrame, features: DataFrame, radius: float) -> Dat
                         & (F.col("way.y") >= bb["ymin"] - radius) & (F.col("way.y") <= bb["ymax"] + radius))
 
 
+def distinct_lines(roads: DataFrame, extra=()) -> DataFrame:
+    """One row per distinct (line, tags) among ``roads``, with ``road_id`` = smallest osm_id and an exact ``fkey``.
+
+    Split roads share an osm_id, so the id alone does not identify a line;
+    ``fkey`` adds the rank of the line among the groups of that id.
+    """
+    groups = (roads.groupBy("way", _tag_entries().alias("_entries"))
+              .agg(F.min("osm_id").alias("road_id"), F.first("tags").alias("tags"), *extra))
+    rank = F.dense_rank().over(Window.partitionBy("road_id").orderBy("way", "_entries"))
+    return groups.withColumn("fkey", F.struct(F.col("road_id"), rank.alias("k")))
+
+
 def lit_roads(lines: DataFrame, points: DataFrame, box=DEFAULT_BOX, radius: float = LAMP_RADIUS) -> DataFrame:
     """Lighting mode: main roads in the box, one feature per distinct (line, tags), with nearby lamps."""
-    roads = lines_in_box(main_roads(lines), box)
-    feats = (roads.groupBy("way", _tag_entries().alias("_entries"))
-             .agg(F.min("osm_id").alias("fid"), F.first("tags").alias("tags")))
+    feats = distinct_lines(lines_in_box(main_roads(lines), box))
     lamps = _near_box_lamps(street_lamps(points), feats, radius)
-    near = lamps_near_lines(feats.select("fid", "way"), "fid", lamps, radius)
+    near = lamps_near_lines(feats.select("fkey", "way"), "fkey", lamps, radius)
     lamp_pts = (near.join(lamps.select(F.col("osm_id").alias("lamp_id"), F.col("way").alias("lp")), "lamp_id")
-                .groupBy("fid")
+                .groupBy("fkey")
                 .agg(F.array_sort(F.array_distinct(F.collect_list(
                     geo.to_lonlat("lp", shift=True, digits=COORD_DIGITS)))).alias("lamps")))
-    return (feats.join(lamp_pts, "fid", "left")
+    return (feats.join(lamp_pts, "fkey", "left")
             .select(F.col("tags")["lit"].alias("l"), *_label_cols(), _coords(), "lamps"))
 
 
@@ -233,12 +243,12 @@ def crossing_inventory(lines: DataFrame, points: DataFrame) -> DataFrame:
 
 def road_lamp_counts(lines: DataFrame, points: DataFrame, radius: float = LAMP_RADIUS) -> DataFrame:
     """Lamps within ``radius`` of each distinct main road (equal line and tags form one road)."""
-    roads = (main_roads(lines).groupBy("way", _tag_entries().alias("_entries"))
-             .agg(F.min("osm_id").alias("road_id"), F.first(F.col("tags")["lit"]).alias("lit")))
-    near = lamps_near_lines(roads.select("road_id", "way"), "road_id", street_lamps(points), radius)
-    counts = near.groupBy("road_id").agg(F.count(F.lit(1)).alias("lamps"))
-    return (roads.select("road_id", "lit").join(counts, "road_id", "left")
-            .select("road_id", "lit", F.coalesce("lamps", F.lit(0)).cast("bigint").alias("lamps")))
+    roads = distinct_lines(main_roads(lines))
+    near = lamps_near_lines(roads.select("fkey", "way"), "fkey", street_lamps(points), radius)
+    counts = near.groupBy("fkey").agg(F.count(F.lit(1)).alias("lamps"))
+    return (roads.join(counts, "fkey", "left")
+            .select("road_id", F.col("tags")["lit"].alias("lit"),
+                    F.coalesce("lamps", F.lit(0)).cast("bigint").alias("lamps")))
 
 
 def mercator_project(dump: DataFrame) -> DataFrame:
@@ -311,3 +321,110 @@ def build_places(polygons: DataFrame) -> DataFrame:
             .agg(F.max_by(pick, F.struct(F.size("way"), F.col("name"))).alias("_p"),
                  F.sum(F.size("way")).cast("int").alias("parts"))
             .select("osm_id", F.col("_p.name").alias("name"), F.col("_p.lvl").alias("admin_level"), "parts"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_MAIN_SQL = ("highway IN ('motorway', 'trunk', 'primary', 'secondary', 'tertiary', 'tertiary_link', 'unclassified', "
+             "'living_street', 'residential', 'motorway_link', 'trunk_link', 'primary_link', 'secondary_link')")
+_LON_SQL = "degrees({x} / 6378137.0)"
+_LAT_SQL = "degrees(2 * atan(exp({y} / 6378137.0)) - pi() / 2)"
+
+
+def _shift_sql(lon: str) -> str:
+    return f"(CASE WHEN {lon} < 0 THEN {lon} + 360 WHEN {lon} > 180 THEN {lon} - 360 ELSE {lon} END)"
+
+
+MERCATOR_PROJECT_SQL = """
+SELECT id, 6378137.0 * radians(greatest(least(lon, 179.999999), -179.999999)) AS x,
+  6378137.0 * ln(tan(pi() / 4 + radians(greatest(least(lat, 89.999999), -89.999999)) / 2)) AS y
+FROM node_dump"""
+
+MERCATOR_INVERSE_SQL = f"""
+SELECT osm_id, {_shift_sql(_LON_SQL.format(x='way.x'))} AS lon, {_LAT_SQL.format(y='way.y')} AS lat FROM road_points"""
+
+_SPEED_CLASS_SQL = """CASE
+  WHEN split_part(upper(v), ';', 1) IN ('5', 'LIVING_STREET', 'RU:LIVING_STREET') THEN '5'
+  WHEN split_part(upper(v), ';', 1) IN ('60', 'RU:URBAN') THEN '60'
+  WHEN split_part(upper(v), ';', 1) IN ('90', 'RU:RURAL') THEN '90'
+  WHEN split_part(upper(v), ';', 1) IN ('110', 'RU:MOTORWAY') THEN '110'
+  WHEN split_part(upper(v), ';', 1) = '' THEN NULL
+  ELSE split_part(upper(v), ';', 1) END"""
+
+SPEED_CLASS_SQL = f"SELECT v, {_SPEED_CLASS_SQL} AS cls FROM (SELECT DISTINCT tags['maxspeed'] AS v FROM road_lines) WHERE v IS NOT NULL"
+
+ROAD_SPEED_CLASSES_SQL = f"""
+SELECT osm_id, highway, v AS maxspeed, CASE WHEN v IS NOT NULL THEN {_SPEED_CLASS_SQL} END AS cls
+FROM (SELECT osm_id, highway, tags['maxspeed'] AS v FROM road_lines WHERE {_MAIN_SQL})"""
+
+_CROSSING_CLASS_SQL = """CASE WHEN v IS NULL THEN 'unmarked' WHEN v = 'traffic_signals' THEN 'signals'
+  WHEN v IN ('uncontrolled', 'marked', 'zebra') THEN 'marked' WHEN v IN ('no', '', 'unmarked') THEN 'unmarked'
+  ELSE 'other' END"""
+
+CROSSING_CLASS_SQL = f"""
+WITH allrows AS (SELECT highway, tags FROM road_lines UNION ALL SELECT highway, tags FROM road_points),
+vals AS (SELECT DISTINCT tags['crossing'] AS v FROM allrows WHERE tags['crossing'] IS NOT NULL
+         UNION SELECT NULL FROM allrows WHERE highway = 'crossing' AND tags['crossing'] IS NULL)
+SELECT v, {_CROSSING_CLASS_SQL} AS cls FROM vals"""
+
+CROSSING_INVENTORY_SQL = f"""
+WITH c AS (SELECT 'line' AS kind, tags['crossing'] AS v FROM road_lines WHERE highway = 'crossing'
+           UNION ALL SELECT 'point', tags['crossing'] FROM road_points WHERE highway = 'crossing')
+SELECT kind, {_CROSSING_CLASS_SQL} AS cls, count(*) AS n FROM c GROUP BY 1, 2"""
+
+TOWN_EXTENTS_ALL_SQL = f"""
+WITH v AS (SELECT upper(name) AS town, unnest(flatten(flatten(way))) AS p FROM area_polygons
+           WHERE place IN ('city', 'town') AND name IS NOT NULL),
+b AS (SELECT town, min(p.x) AS x0, min(p.y) AS y0, max(p.x) AS x1, max(p.y) AS y1 FROM v GROUP BY town)
+SELECT town, {_shift_sql(_LON_SQL.format(x='x0'))} AS min_lon, {_LAT_SQL.format(y='y0')} AS min_lat,
+  {_shift_sql(_LON_SQL.format(x='x1'))} AS max_lon, {_LAT_SQL.format(y='y1')} AS max_lat FROM b"""
+
+PENDING_SEQUENCES_SQL = """
+SELECT n1, n2, CAST(n1 AS BIGINT) * 1000 + n2 AS seq FROM diff_ledger
+WHERE NOT coalesce(state, false) ORDER BY n1, n2"""
+
+# Road segments, one row per consecutive vertex pair.
+_SEGMENTS_SQL = """
+seg_src AS (SELECT row_number() OVER () AS rid, osm_id, highway, tags, way FROM road_lines),
+segs AS (SELECT rid, osm_id, highway, tags, i, way[i].x AS ax, way[i].y AS ay, way[i + 1].x AS bx, way[i + 1].y AS "by"
+         FROM (SELECT *, unnest(range(1, len(way))) AS i FROM seg_src))
+"""
+
+_DIST2_SQL = """(
+  (l.px - (s.ax + t * (s.bx - s.ax))) * (l.px - (s.ax + t * (s.bx - s.ax)))
+  + (l.py - (s.ay + t * (s."by" - s.ay))) * (l.py - (s.ay + t * (s."by" - s.ay))))"""
+
+LAMP_PAIRS_SQL = f"""
+WITH {_SEGMENTS_SQL},
+lamps AS (SELECT osm_id AS lamp_id, way.x AS px, way.y AS py FROM road_points WHERE highway = 'street_lamp'),
+pairs AS (SELECT s.osm_id AS road_id, l.lamp_id,
+            CASE WHEN (s.bx - s.ax) * (s.bx - s.ax) + (s."by" - s.ay) * (s."by" - s.ay) = 0 THEN 0.0
+                 ELSE greatest(0.0, least(1.0, ((l.px - s.ax) * (s.bx - s.ax) + (l.py - s.ay) * (s."by" - s.ay))
+                      / ((s.bx - s.ax) * (s.bx - s.ax) + (s."by" - s.ay) * (s."by" - s.ay)))) END AS t,
+            s.ax, s.ay, s.bx, s."by", l.px, l.py
+          FROM segs s JOIN lamps l
+            ON l.px BETWEEN least(s.ax, s.bx) - 10 AND greatest(s.ax, s.bx) + 10
+           AND l.py BETWEEN least(s.ay, s."by") - 10 AND greatest(s.ay, s."by") + 10
+          WHERE s.{_MAIN_SQL})
+SELECT DISTINCT road_id, lamp_id FROM pairs s
+WHERE (s.px - (s.ax + t * (s.bx - s.ax))) * (s.px - (s.ax + t * (s.bx - s.ax)))
+    + (s.py - (s.ay + t * (s."by" - s.ay))) * (s.py - (s.ay + t * (s."by" - s.ay))) <= 100.0"""
+
+ROAD_LAMP_COUNTS_SQL = f"""
+WITH roads AS (SELECT row_number() OVER () AS gid, way, min(osm_id) AS road_id, any_value(tags['lit']) AS lit
+               FROM road_lines WHERE {_MAIN_SQL} GROUP BY way, list_sort(map_entries(tags))),
+lamps AS (SELECT osm_id AS lamp_id, way.x AS px, way.y AS py FROM road_points WHERE highway = 'street_lamp'),
+rsegs AS (SELECT gid, way[i].x AS ax, way[i].y AS ay, way[i + 1].x AS bx, way[i + 1].y AS "by"
+          FROM (SELECT gid, way, unnest(range(1, len(way))) AS i FROM roads)),
+pairs AS (SELECT s.gid, l.lamp_id,
+            CASE WHEN (s.bx - s.ax) * (s.bx - s.ax) + (s."by" - s.ay) * (s."by" - s.ay) = 0 THEN 0.0
+                 ELSE greatest(0.0, least(1.0, ((l.px - s.ax) * (s.bx - s.ax) + (l.py - s.ay) * (s."by" - s.ay))
+                      / ((s.bx - s.ax) * (s.bx - s.ax) + (s."by" - s.ay) * (s."by" - s.ay)))) END AS t,
+            s.ax, s.ay, s.bx, s."by", l.px, l.py
+          FROM rsegs s JOIN lamps l
+            ON l.px BETWEEN least(s.ax, s.bx) - 10 AND greatest(s.ax, s.bx) + 10
+           AND l.py BETWEEN least(s.ay, s."by") - 10 AND greatest(s.ay, s."by") + 10),
+near AS (SELECT DISTINCT gid, lamp_id FROM pairs s
+         WHERE (s.px - (s.ax + t * (s.bx - s.ax))) * (s.px - (s.ax + t * (s.bx - s.ax)))
+             + (s.py - (s.ay + t * (s."by" - s.ay))) * (s.py - (s.ay + t * (s."by" - s.ay))) <= 100.0)
+SELECT r.road_id, r.lit, CAST(count(n.lamp_id) AS BIGINT) AS lamps
+FROM roads r LEFT JOIN near n USING (gid) GROUP BY r.gid, r.road_id, r.lit"""
