@@ -25,6 +25,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once and pass it to ``fn`` (a let-binding through a one-element array)."""
+    return F.transform(F.array(value), fn)[0]
+
+
 def clamp(c, bound: float) -> Column:
     """Clamp to [-bound, bound]; NULL stays NULL (greatest/least skip NULLs)."""
     c = _col(c)
@@ -127,23 +132,33 @@ def polygon_index(polygon, max_bands: int = 256) -> Column:
     edges whose y-range meets it.  A point test then scans only the edges of
     its own band, so large boundaries cost little per point.
     """
-    edges = polygon_edges(polygon)
-    ys = F.flatten(F.transform(edges, lambda e: F.array(e["ay"], e["by"])))
-    xs = F.flatten(F.transform(edges, lambda e: F.array(e["ax"], e["bx"])))
-    ymin, ymax = F.array_min(ys), F.array_max(ys)
-    nb = F.greatest(F.lit(1), F.least(F.lit(max_bands), (F.size(edges) / 4).cast("int")))
-    h = F.when(ymax > ymin, (ymax - ymin) / nb).otherwise(F.lit(1.0))
+    def with_edges(edges):
+        ys = F.flatten(F.transform(edges, lambda e: F.array(e["ay"], e["by"])))
+        xs = F.flatten(F.transform(edges, lambda e: F.array(e["ax"], e["bx"])))
+        frame = F.struct(F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"),
+                         F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax"),
+                         F.greatest(F.lit(1), F.least(F.lit(max_bands), (F.size(edges) / 4).cast("int"))).alias("nb"))
+
+        def with_frame(fr):
+            h = F.when(fr["ymax"] > fr["ymin"], (fr["ymax"] - fr["ymin"]) / fr["nb"]).otherwise(F.lit(1.0))
+
+            def with_h(hh):
+                def band_of(y):
+                    return F.least(F.floor((y - fr["ymin"]) / hh).cast("int"), fr["nb"] - 1)
+
+                bands = F.transform(
+                    F.sequence(F.lit(0), fr["nb"] - 1),
+                    lambda b: F.filter(edges, lambda e: (band_of(F.least(e["ay"], e["by"])) <= b)
+                                       & (band_of(F.greatest(e["ay"], e["by"])) >= b)))
+                return F.struct(fr["xmin"].alias("xmin"), fr["xmax"].alias("xmax"),
+                                fr["ymin"].alias("ymin"), fr["ymax"].alias("ymax"), hh.alias("h"),
+                                fr["nb"].alias("nb"), bands.alias("bands"))
 
-    def band_of(y):
-        return F.least(F.floor((y - ymin) / h).cast("int"), nb - 1)
+            return bind(h, with_h)
 
-    bands = F.transform(
-        F.sequence(F.lit(0), nb - 1),
-        lambda b: F.filter(edges, lambda e: (band_of(F.least(e["ay"], e["by"])) <= b)
-                           & (band_of(F.greatest(e["ay"], e["by"])) >= b)))
-    return F.struct(F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"),
-                    ymin.alias("ymin"), ymax.alias("ymax"), h.alias("h"), nb.alias("nb"),
-                    bands.alias("bands"))
+        return bind(frame, with_frame)
+
+    return bind(polygon_edges(polygon), with_edges)
 
 
 def area_index(area) -> Column:
@@ -155,13 +170,15 @@ def classify_in_polygon(p: Column, idx: Column) -> Column:
     """0 outside, 1 on the boundary, 2 strictly inside one indexed polygon."""
     px, py = p["x"], p["y"]
     b = F.least(F.floor((py - idx["ymin"]) / idx["h"]).cast("int"), idx["nb"] - 1)
-    edges = F.element_at(idx["bands"], b + 1)
-    crossings = F.aggregate(edges, F.lit(0), lambda acc, e: acc + F.when(ray_crosses(px, py, e), 1).otherwise(0))
     outside_box = (px < idx["xmin"]) | (px > idx["xmax"]) | (py < idx["ymin"]) | (py > idx["ymax"])
-    return (F.when(outside_box, F.lit(0))
-            .when(F.exists(edges, lambda e: on_segment(px, py, e)), F.lit(1))
-            .when(crossings % 2 == 1, F.lit(2))
-            .otherwise(F.lit(0)))
+
+    def in_band(edges):
+        crossings = F.aggregate(edges, F.lit(0), lambda acc, e: acc + F.when(ray_crosses(px, py, e), 1).otherwise(0))
+        return (F.when(F.exists(edges, lambda e: on_segment(px, py, e)), F.lit(1))
+                .when(crossings % 2 == 1, F.lit(2))
+                .otherwise(F.lit(0)))
+
+    return F.when(outside_box, F.lit(0)).otherwise(bind(F.element_at(idx["bands"], b + 1), in_band))
 
 
 def classify_in_area(p: Column, index: Column) -> Column:
@@ -177,7 +194,7 @@ def points_intersect(points, index: Column) -> Column:
 def points_within(points, index: Column) -> Column:
     """Every point inside or on the boundary, and at least one strictly inside."""
     classes = F.transform(_col(points), lambda p: classify_in_area(p, index))
-    return F.forall(classes, lambda c: c >= 1) & F.exists(classes, lambda c: c == 2)
+    return bind(classes, lambda cs: F.forall(cs, lambda c: c >= 1) & F.exists(cs, lambda c: c == 2))
 
 
 # ------------------------------------------------------------- lines & boxes
@@ -267,32 +284,40 @@ def label_point(line) -> Column:
     """Point of the line nearest its centroid, ties to the earliest segment.
 
     The centroid is the length-weighted mean of segment midpoints; a line of
-    zero length is labelled at its first vertex.
+    zero length is labelled at its first vertex.  Segments and centroid are
+    each computed once per row.
     """
     line = _col(line)
-    segs = segments(line)
-    lens = F.transform(segs, lambda e: F.sqrt((e["bx"] - e["ax"]) ** 2 + (e["by"] - e["ay"]) ** 2))
-    total = F.aggregate(lens, F.lit(0.0), lambda a, v: a + v)
-    wx = F.aggregate(F.arrays_zip(segs.alias("s"), lens.alias("l")), F.lit(0.0),
-                     lambda a, z: a + z["l"] * (z["s"]["ax"] + z["s"]["bx"]) / 2)
-    wy = F.aggregate(F.arrays_zip(segs.alias("s"), lens.alias("l")), F.lit(0.0),
-                     lambda a, z: a + z["l"] * (z["s"]["ay"] + z["s"]["by"]) / 2)
-    cx, cy = wx / total, wy / total
-
-    def nearest(i):
-        e = segs[i]
-        dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
-        len2 = dx * dx + dy * dy
-        t = F.when(len2 == 0, F.lit(0.0)).otherwise(
-            F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((cx - e["ax"]) * dx + (cy - e["ay"]) * dy) / len2)))
-        qx, qy = e["ax"] + t * dx, e["ay"] + t * dy
-        return F.struct(((cx - qx) * (cx - qx) + (cy - qy) * (cy - qy)).alias("d2"), i.alias("i"),
-                        qx.alias("x"), qy.alias("y"))
-
-    best = F.array_min(F.transform(F.sequence(F.lit(0), F.size(segs) - 1), nearest))
-    first = line[0]
-    return (F.when((F.size(line) < 2) | (total == 0), F.struct(first["x"].alias("x"), first["y"].alias("y")))
-            .otherwise(F.struct(best["x"].alias("x"), best["y"].alias("y"))))
+
+    def with_segments(segs):
+        totals = F.aggregate(
+            segs, F.struct(F.lit(0.0).alias("t"), F.lit(0.0).alias("wx"), F.lit(0.0).alias("wy")),
+            lambda a, e: bind(F.sqrt((e["bx"] - e["ax"]) ** 2 + (e["by"] - e["ay"]) ** 2), lambda ln: F.struct(
+                (a["t"] + ln).alias("t"),
+                (a["wx"] + ln * (e["ax"] + e["bx"]) / 2).alias("wx"),
+                (a["wy"] + ln * (e["ay"] + e["by"]) / 2).alias("wy"))))
+
+        def with_totals(tot):
+            cx, cy = tot["wx"] / tot["t"], tot["wy"] / tot["t"]
+
+            def nearest(i):
+                e = segs[i]
+                dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
+                len2 = dx * dx + dy * dy
+                t = F.when(len2 == 0, F.lit(0.0)).otherwise(
+                    F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((cx - e["ax"]) * dx + (cy - e["ay"]) * dy) / len2)))
+                return bind(F.struct((e["ax"] + t * dx).alias("x"), (e["ay"] + t * dy).alias("y")), lambda q: F.struct(
+                    ((cx - q["x"]) * (cx - q["x"]) + (cy - q["y"]) * (cy - q["y"])).alias("d2"), i.alias("i"),
+                    q["x"].alias("x"), q["y"].alias("y")))
+
+            best = F.array_min(F.transform(F.sequence(F.lit(0), F.size(segs) - 1), nearest))
+            first = line[0]
+            return (F.when((F.size(line) < 2) | (tot["t"] == 0), F.struct(first["x"].alias("x"), first["y"].alias("y")))
+                    .otherwise(F.struct(best["x"].alias("x"), best["y"].alias("y"))))
+
+        return bind(totals, with_totals)
+
+    return bind(segments(line), with_segments)
 
 
 def area_bbox(area) -> list[Column]:
