@@ -64,9 +64,13 @@ def _way_refs(hist: DataFrame) -> DataFrame:
                        F.explode_outer(F.array_distinct("nodes")).alias("n"))
 
 
-def way_points(hist: DataFrame, dump: DataFrame) -> DataFrame:
-    """(id, version, points) of every way version, by the newest node positions at or after it."""
-    pts = resolve_refs(_way_refs(hist), ["wid", "wver"], node_positions(hist), dump)
+def way_points(hist: DataFrame, dump: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """(id, version, points) of every way version, by the newest node positions at or after it.
+
+    ``targets`` restricts the ways placed (default: every way of ``hist``);
+    node positions always come from the whole of ``hist``.
+    """
+    pts = resolve_refs(_way_refs(hist if targets is None else targets), ["wid", "wver"], node_positions(hist), dump)
     return (pts.groupBy("wid", "wver")
             .agg(point_set(F.collect_list("pt")).alias("points"))
             .select(F.col("wid").alias("id"), F.col("wver").alias("version"), "points"))
@@ -95,9 +99,15 @@ def way_points_literal(hist: DataFrame, dump: DataFrame) -> DataFrame:
             .select(F.col("wid").alias("id"), F.col("wver").alias("version"), "points"))
 
 
-def relation_points(hist: DataFrame, dump: DataFrame, ways: DataFrame | None = None) -> DataFrame:
-    """(id, version, points) of every relation version from its node and way members."""
-    rels = hist.filter(F.col("n_name") == "relation")
+def relation_points(hist: DataFrame, dump: DataFrame, ways: DataFrame | None = None,
+                    targets: DataFrame | None = None) -> DataFrame:
+    """(id, version, points) of every relation version from its node and way members.
+
+    ``targets`` restricts the relations placed (default: every relation of
+    ``hist``).  Without ``ways`` (the way point sets), only the ways the
+    relations name are placed.
+    """
+    rels = (hist if targets is None else targets).filter(F.col("n_name") == "relation")
     members = rels.select(F.col("id").alias("rid"), F.col("version").alias("rver"), F.col("ts").alias("at"),
                           F.explode(F.array_distinct("members")).alias("m"))
     node_refs = (members.filter(F.col("m.type") == "node")
@@ -105,7 +115,8 @@ def relation_points(hist: DataFrame, dump: DataFrame, ways: DataFrame | None = N
     node_pts = resolve_refs(node_refs, ["rid", "rver"], node_positions(hist), dump)
 
     if ways is None:
-        ways = way_points(hist, dump)
+        named = members.filter(F.col("m.type") == "way").select(F.col("m.ref").alias("id")).distinct()
+        ways = way_points(hist, dump, hist.filter(F.col("n_name") == "way").join(named, "id", "left_semi"))
     way_rows = (hist.filter(F.col("n_name") == "way")
                 .select(F.col("id").alias("wid"), F.col("version").alias("wver"), F.col("ts").alias("wts"))
                 .join(ways.select(F.col("id").alias("wid"), F.col("version").alias("wver"), "points"),
@@ -126,25 +137,30 @@ def relation_points(hist: DataFrame, dump: DataFrame, ways: DataFrame | None = N
             .select(F.col("rid").alias("id"), F.col("rver").alias("version"), "points"))
 
 
-def hist_points(hist: DataFrame, dump: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def hist_points(hist: DataFrame, dump: DataFrame, columns: list[str] | None = None,
+                targets: DataFrame | None = None) -> DataFrame:
     """The calculation table: every hist row with ``points`` and ``point_is_set``.
 
     Nodes are final once placed; ways are final even with no points; relations
-    stay unset so that a later run retries them.
+    stay unset so that a later run retries them.  ``targets`` (rows with the
+    hist columns) restricts the rows placed, as an incremental run does;
+    positions always come from the whole of ``hist``.
     """
     columns = columns or ["n_name", "id", "version", "ts", "osm_user", "mode", "tags"]
     base = [c for c in columns if c not in ("points", "point_is_set")]
-    nodes = (hist.filter(F.col("n_name") == "node")
+    rows = hist if targets is None else targets
+    nodes = (rows.filter(F.col("n_name") == "node")
              .withColumn("_pt", mercator_point("lon", "lat"))
              .select(*base,
                      F.when(F.col("_pt").isNotNull(), F.array("_pt")).cast(POINT_ARRAY).alias("points"),
                      F.col("_pt").isNotNull().alias("point_is_set")))
-    ways_pts = way_points(hist, dump)
-    ways = (hist.filter(F.col("n_name") == "way")
+    ways_pts = way_points(hist, dump, targets)
+    ways = (rows.filter(F.col("n_name") == "way")
             .join(ways_pts, ["id", "version"], "left")
             .select(*base, "points", F.lit(True).alias("point_is_set")))
-    rels = (hist.filter(F.col("n_name") == "relation")
-            .join(relation_points(hist, dump, ways_pts), ["id", "version"], "left")
+    rel_ways = ways_pts if targets is None else None
+    rels = (rows.filter(F.col("n_name") == "relation")
+            .join(relation_points(hist, dump, rel_ways, targets), ["id", "version"], "left")
             .select(*base, "points", F.lit(False).alias("point_is_set")))
     return nodes.unionByName(ways).unionByName(rels)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadedits.operators import changes, history, ledger, points, spatial
-from roadedits.plans import reports, roads
+from roadedits.plans import refresh, reports, roads
 from roadedits.sources.osc import parse_osc
 from roadedits.sources.tables import Tables
 from roadedits.plans.ingest import new_versions
@@ -163,6 +163,13 @@ def report_tag_users(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_tag_users(_hist(t), t.participants)
 
 
+def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly refresh from scratch: all five change reports from one stored flag table, in one table."""
+    t = Tables(spark, folder)
+    parts = refresh.nightly_refresh(spark, t.edit_history, t.node_dump, t.area_polygons, t.participants)
+    return refresh.combine_reports(parts)
+
+
 def way_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.way_lines(_hist_points(t), t.area_polygons)
