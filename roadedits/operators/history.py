@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadedits.schemas import HISTORY_COLUMNS, HISTORY_KEY
@@ -11,16 +11,16 @@ from roadedits.schemas import HISTORY_COLUMNS, HISTORY_KEY
 def dedupe_history(history: DataFrame, order_col: str = "file_seq") -> DataFrame:
     """One row per (n_name, id, version): the row landed in the smallest file_seq.
 
-    Rows with the same key and file_seq are copies, so taking the minimum of
-    the whole row as a struct ordered by file_seq is deterministic.  The
-    aggregate runs partially on the map side, so exact repeats collapse
-    before the shuffle on the key.
+    Rows with the same key and file_seq are copies, so the first row by
+    file_seq is the answer whichever copy is taken.  Written as
+    ``row_number() == 1`` over the key: Catalyst prunes the columns a
+    consumer never reads through the window and pushes filters on the key
+    columns below it into the scan, and the group limit runs once on the
+    map side too, so repeats mostly collapse before the shuffle on the key.
     """
-    payload = [c for c in history.columns if c not in HISTORY_KEY]
-    picked = (history
-              .groupBy(*HISTORY_KEY)
-              .agg(F.min_by(F.struct(*payload), F.col(order_col)).alias("_row")))
-    return picked.select(*HISTORY_KEY, *[F.col("_row")[c].alias(c) for c in payload])
+    w = Window.partitionBy(*HISTORY_KEY).orderBy(F.col(order_col))
+    return (history.withColumn("_first", F.row_number().over(w))
+            .filter(F.col("_first") == 1).drop("_first"))
 
 
 def history_rows(history: DataFrame) -> DataFrame:

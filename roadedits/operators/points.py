@@ -52,8 +52,11 @@ def resolve_refs(refs: DataFrame, keys: list[str], hist_pos: DataFrame, dump: Da
     one row per (keys, n); pt is NULL for refs found nowhere.
     """
     matched = refs.join(hist_pos, (F.col("n") == F.col("pid")) & (F.col("pts") >= F.col("at")), "left")
+    # x and y picked apart (same newest version) keep the aggregate buffer fixed-width: a hash aggregate
     newest = (matched.groupBy(*keys, "n")
-              .agg(F.max_by("pt", "pver").alias("hpt")))
+              .agg(F.max_by("pt.x", "pver").alias("hx"), F.max_by("pt.y", "pver").alias("hy"))
+              .withColumn("hpt", F.when(F.col("hx").isNotNull(), F.struct(F.col("hx").alias("x"),
+                                                                           F.col("hy").alias("y")))))
     placed = newest.join(dump_positions(dump), F.col("n") == F.col("did"), "left")
     return placed.select(*keys, F.coalesce("hpt", "dpt").alias("pt"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadedits.operators import changes, history, ledger, points, spatial
 from roadedits.plans import refresh, reports, roads
 from roadedits.sources.osc import parse_osc
+from roadedits.session import stored
 from roadedits.sources.tables import Tables
 from roadedits.plans.ingest import new_versions
 
@@ -23,7 +24,9 @@ def _hist(t: Tables) -> DataFrame:
 
 
 def _hist_points(t: Tables) -> DataFrame:
-    return points.hist_points(_hist(t), t.node_dump)
+    # placement reads the history in many branches (nodes, way refs, relation members, ...):
+    # deduplicate it once and let every branch read the stored rows
+    return points.hist_points(stored(_hist(t), "hist"), t.node_dump)
 
 
 # ------------------------------------------------------------- history
@@ -170,6 +173,10 @@ def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.combine_reports(parts)
 
 
+def editor_names(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.editor_names(_hist(Tables(spark, folder)))
+
+
 def way_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.way_lines(_hist_points(t), t.area_polygons)

@@ -21,7 +21,6 @@ read it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -33,7 +32,7 @@ from roadedits.operators.history import dedupe_history, promote
 from roadedits.operators.points import hist_points
 from roadedits.operators.spatial import with_country
 from roadedits.plans import reports
-from roadedits.session import scratch_dir
+from roadedits.session import stored
 
 CALC_COLUMNS = ["n_name", "id", "version", "ts", "osm_user", "mode", "tags", "points", "point_is_set"]
 CONTEST_FLAGS = tuple(f"contest_{c}" for c in FLAG_COLUMNS)
@@ -42,22 +41,6 @@ REPORT_NAMES = ("report_users", "report_user_days", "report_days", "report_town_
 REFRESH_COLUMNS = ["report", "town", "day", "osm_user", "mode", "users", *FLAG_COLUMNS]
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Store ``df`` once for several readers.
-
-    With ``spark.checkpoint.dir`` set, the rows are written as a table in
-    that shared folder and read back: the lineage is cut and a lost
-    executor costs only a re-read.  Without it, they are persisted to
-    memory and disk (lost blocks are recomputed from the lineage).
-    """
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        path = scratch_dir(spark, purpose)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def read_calc_table(spark: SparkSession, path: str | None) -> DataFrame | None:
     """The calculation table at ``path``, or None when there is none yet."""
     if not path:
@@ -147,13 +130,14 @@ def nightly_refresh(spark: SparkSession, history: DataFrame, dump: DataFrame, po
                     since=reports.CONTEST_START) -> dict[str, DataFrame]:
     """Run the nightly refresh and return the five reports by name.
 
-    ``history`` is the landed change log (deduplicated here).  With
+    ``history`` is the landed change log, deduplicated once here and
+    stored, since placement reads it in many branches.  With
     ``calc_path`` the calculation table there is read, refreshed and
     rewritten (through a stored copy, since a table cannot be overwritten
     while it is read); without it the table is built from scratch and kept
     only for this run.
     """
-    hist = dedupe_history(history)
+    hist = stored(dedupe_history(history), "hist")
     calc = refresh_calc_table(hist, dump, read_calc_table(spark, calc_path))
     calc = stored(calc, "calc")
     if calc_path:

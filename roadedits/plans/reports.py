@@ -258,3 +258,29 @@ tcls AS (SELECT h.n_name, h.id, h.version, h.p, e.tid, e.town, e.pid,
            bool_or({_ON_EDGE_SQL}) AS on_edge, sum({_CROSS_SQL}) AS crossings
          FROM cand h JOIN t_edge e ON e.tid = h.tid GROUP BY ALL)
 SELECT DISTINCT n_name, id, version, tid AS town_id, town FROM tcls WHERE on_edge OR crossings % 2 = 1"""
+
+
+def editor_names(hist: DataFrame) -> DataFrame:
+    """Every editor account (uid) with the names it edited under, its version count and edit span.
+
+    Reports count by name, so a renamed account splits across rows; this
+    table shows which names belong together.  Rows without a uid are left
+    out.  The aggregate is partial on the map side, so a bulk account
+    holding a large share of the rows costs one small buffer per task.
+    """
+    rows = hist.filter(F.col("uid").isNotNull())
+    return (rows.groupBy("uid")
+            .agg(F.array_sort(F.collect_set("osm_user")).alias("names"),
+                 F.count(F.lit(1)).alias("versions"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            .select("uid", "names", F.size("names").cast("int").alias("n_names"),
+                    "versions", "first_ts", "last_ts"))
+
+
+EDITOR_NAMES_SQL = f"""
+WITH {HIST_SQL_CTE}
+SELECT uid, list_sort(list_distinct(list(osm_user))) AS names,
+  CAST(len(list_distinct(list(osm_user))) AS INTEGER) AS n_names,
+  CAST(count(*) AS BIGINT) AS versions, min(ts) AS first_ts, max(ts) AS last_ts
+FROM hist WHERE uid IS NOT NULL GROUP BY uid
+"""

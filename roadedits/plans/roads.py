@@ -190,21 +190,34 @@ def feature_json(features: DataFrame, mode: int) -> DataFrame:
 
 
 def feature_collection(lines: DataFrame, points: DataFrame, mode: int, box=DEFAULT_BOX) -> DataFrame:
-    """The whole map answer as one JSON document: mode, value dictionary and FeatureCollection.
-
-    The map page only asks for boxes at street zoom, so one answer is small;
-    features are rendered to JSON in parallel and only joined at the end.
+    """The map answer as one GeoJSON document, in ordered parts: ``(seq, part)``.
+
+    Concatenating ``part`` in ``seq`` order gives the document ``{"mode": ..,
+    "dicts": {"dict1": [..]}, "geoms": {"type": "FeatureCollection",
+    "features": [..]}}``: row 0 is the head with the value dictionary, then
+    one row per feature, then the closing row.  Features stay spread over
+    tasks (each is rendered where it lies); ``orderBy("seq").write.text``
+    writes the document as ordered files without any task holding all of it.
+    The dictionary is the one gathered piece: a box's distinct values.
     """
     feats = map_features(lines, points, mode, box)
     dict1 = value_dict(feats).agg(F.sort_array(F.collect_list(F.struct("pos", "l"))).alias("d")) \
-        .select(F.transform("d", lambda e: e["l"]).alias("dict1"))
-    body = feature_json(feats, mode).agg(F.concat_ws(",", F.collect_list("feature")).alias("features"))
-    doc = dict1.crossJoin(body).select(F.concat(
-        F.lit('{"mode":'), F.lit(str(mode)),
-        F.lit(',"dicts":{"dict1":'), F.to_json(F.col("dict1")),
-        F.lit('},"geoms":{"type":"FeatureCollection","features":['), F.coalesce(F.col("features"), F.lit("")),
-        F.lit("]}}")).alias("document"))
-    return doc
+        .select(F.transform(F.coalesce("d", F.array()), lambda e: e["l"]).alias("dict1"))
+    head = dict1.select(F.lit(0).cast("long").alias("seq"), F.concat(
+        F.lit('{"mode":'), F.lit(str(mode)), F.lit(',"dicts":{"dict1":'), F.to_json(F.col("dict1")),
+        F.lit('},"geoms":{"type":"FeatureCollection","features":[')).alias("part"))
+    body = feature_json(feats, mode).withColumn("seq", F.monotonically_increasing_id() + 1)
+    first = body.agg(F.min("seq").alias("_first"))
+    body = (body.crossJoin(F.broadcast(first))
+            .select("seq", F.concat(F.when(F.col("seq") == F.col("_first"), F.lit("")).otherwise(F.lit(",")),
+                                    F.col("feature")).alias("part")))
+    tail = dict1.select(F.lit(2 ** 62).cast("long").alias("seq"), F.lit("]}}").alias("part"))
+    return head.unionByName(body).unionByName(tail)
+
+
+def document_text(parts: DataFrame) -> str:
+    """Join the parts of a small answer into the document text on the driver (for serving one request)."""
+    return "".join(r.part for r in parts.orderBy("seq").toLocalIterator())
 
 
 # --------------------------------------------------------------- whole map

@@ -30,6 +30,7 @@ CASES = {
     "report_big_town_days": (jobs.report_big_town_days, reports.REPORT_BIG_TOWN_DAYS_SQL),
     "report_tag_users": (jobs.report_tag_users, reports.REPORT_TAG_USERS_SQL),
     "way_lines": (jobs.way_lines, reports.WAY_LINES_SQL),
+    "editor_names": (jobs.editor_names, reports.EDITOR_NAMES_SQL),
     "edit_towns": (jobs.edit_towns, reports.EDIT_TOWNS_SQL),
     "mercator_project": (jobs.mercator_project, roads.MERCATOR_PROJECT_SQL),
     "mercator_inverse": (jobs.mercator_inverse, roads.MERCATOR_INVERSE_SQL),
