@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadedits.functions.tags import FLAG_COLUMNS, VALUE_COLUMNS, has_watched_tag, tag_value_columns
 from roadedits.operators.history import HIST_SQL_CTE
+from roadedits.operators.sequence import previous_values
 
 FLAG_OUTPUT = ["n_name", "id", "version", "ts", "osm_user", "mode", *FLAG_COLUMNS]
 
@@ -20,24 +21,25 @@ def tag_columns(hist: DataFrame) -> DataFrame:
     return watched_rows(hist).select("n_name", "id", "version", *VALUE_COLUMNS)
 
 
-def flag_changes(rows: DataFrame, typed: bool = False) -> DataFrame:
+def flag_changes(rows: DataFrame, typed: bool = False, split: bool | None = None) -> DataFrame:
     """Add one 0/1 flag per watched value against the previous row of the element.
 
     The sequence is the rows of one ``id`` ordered by (version, n_name) —
     node, way and relation ids share it unless ``typed``, which keeps each
     kind apart.  A flag is 1 when the value is set and the previous row is
     missing, unset or different.  ``rows`` must carry the value columns
-    (see :func:`watched_rows`); all nine lags share one sort.
+    (see :func:`watched_rows`); all nine comparisons share one previous-row
+    lookup, which splits very long sequences over several tasks (``split``).
     """
     part = ["n_name", "id"] if typed else ["id"]
-    w = Window.partitionBy(*part).orderBy("version", "n_name")
+    with_prev = previous_values(rows, part, ["version", "n_name"], list(VALUE_COLUMNS), split=split)
     flags = []
     for value, flag in zip(VALUE_COLUMNS, FLAG_COLUMNS):
-        prev = F.lag(value).over(w)
+        prev = F.col("_prev")[value]
         cur = F.col(value)
         flags.append(F.when(cur.isNotNull() & (prev.isNull() | (cur != prev)), F.lit(1))
                      .otherwise(F.lit(0)).alias(flag))
-    return rows.select(*rows.columns, *flags)
+    return with_prev.select(*rows.columns, *flags)
 
 
 def change_flags(hist: DataFrame, typed: bool = False) -> DataFrame:

@@ -13,7 +13,9 @@ placed, and one flag table is built from it for all five reports:
 
 Both flag sets come from one sort of each element's versions: the touch
 flags use ``lag``; the contest flags take the last earlier contest row of
-the same window with a running ``last(..., ignorenulls)``.  The flag table
+the same window with a running ``last(..., ignorenulls)`` (see
+:func:`roadedits.operators.sequence.previous_values`, which also splits very
+long sequences over several tasks).  The flag table
 is stored once (a written table below ``spark.checkpoint.dir`` when the
 session names one, else persisted to memory and disk) and the five reports
 read it.
@@ -21,7 +23,7 @@ read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -30,6 +32,7 @@ from roadedits.functions.tags import FLAG_COLUMNS, VALUE_COLUMNS
 from roadedits.operators.changes import watched_rows
 from roadedits.operators.history import dedupe_history, promote
 from roadedits.operators.points import hist_points
+from roadedits.operators.sequence import previous_values
 from roadedits.operators.spatial import with_country
 from roadedits.plans import reports
 from roadedits.session import stored
@@ -69,21 +72,21 @@ def refresh_calc_table(hist: DataFrame, dump: DataFrame, calc: DataFrame | None)
     return calc.filter(F.col("point_is_set")).unionByName(placed)
 
 
-def flag_table(calc: DataFrame, polygons: DataFrame, since=reports.CONTEST_START) -> DataFrame:
+def flag_table(calc: DataFrame, polygons: DataFrame, since=reports.CONTEST_START,
+               split: bool | None = None) -> DataFrame:
     """Watched versions touching the country with touch flags, a contest mark and contest flags."""
     rows = with_country(watched_rows(calc.filter(F.col("points").isNotNull())), polygons)
     rows = (rows.filter(geo.points_intersect("points", F.col("country_idx")))
             .withColumn("contest", geo.points_within("points", F.col("country_idx"))
                         & (F.lit(True) if since is None else (F.col("ts") >= F.lit(since))))
             .drop("country_idx"))
-    w = Window.partitionBy("id").orderBy("version", "n_name")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_contest = F.last(F.when(F.col("contest"), F.struct(*VALUE_COLUMNS)), ignorenulls=True).over(earlier)
+    rows = previous_values(rows, ["id"], ["version", "n_name"], list(VALUE_COLUMNS), mark=F.col("contest"),
+                           split=split)
     cols = []
     for value, flag in zip(VALUE_COLUMNS, FLAG_COLUMNS):
         cur = F.col(value)
-        touch_prev = F.lag(value).over(w)
-        contest_prev = prev_contest[value]
+        touch_prev = F.col("_prev")[value]
+        contest_prev = F.col("_prev_marked")[value]
         cols.append(F.when(cur.isNotNull() & (touch_prev.isNull() | (cur != touch_prev)), 1).otherwise(0)
                     .alias(flag))
         cols.append(F.when(F.col("contest") & cur.isNotNull() & (contest_prev.isNull() | (cur != contest_prev)), 1)
