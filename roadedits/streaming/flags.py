@@ -2,11 +2,13 @@
 
 ``lag`` over a window is not available on streams, so each element id keeps
 its last watched values in Spark's state store (``applyInPandasWithState``):
-the nine values, the (version, n_name) they belong to and the version keys
-already seen.  A new version is compared with the state and becomes the
-state; a version ordering at or below the state is late: it is emitted with
-``late`` true and zero flags and leaves the state alone, for the batch job
-to settle.  A repeated arrival of a known version emits nothing.
+the nine values and the (version, n_name) they belong to.  A new version is
+compared with the state and becomes the state; a version ordering at or
+below the state is late: it is emitted with ``late`` true and zero flags and
+leaves the state alone, for the batch job to settle.  Repeated arrivals of a
+known version are dropped before that by streaming deduplication on
+(n_name, id, version), whose state is keyed by the version itself, so no
+element's state grows with its number of versions.
 """
 
 from __future__ import annotations
@@ -24,8 +26,7 @@ from roadedits.operators.changes import watched_rows
 
 OUTPUT_SCHEMA = ("n_name string, id long, version int, file_seq long, late boolean, "
                  + ", ".join(f"{c} int" for c in FLAG_COLUMNS))
-STATE_SCHEMA = ("version int, n_name string, seen array<string>, "
-                + ", ".join(f"{c} string" for c in VALUE_COLUMNS))
+STATE_SCHEMA = "version int, n_name string, " + ", ".join(f"{c} string" for c in VALUE_COLUMNS)
 OUTPUT_COLUMNS = ["n_name", "id", "version", "file_seq", "late", *FLAG_COLUMNS]
 
 
@@ -34,18 +35,13 @@ def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     if state.exists:
         held = state.get
         last = (held[0], held[1])
-        seen = set(held[2] or [])
-        values = list(held[3:])
+        values = list(held[2:])
     else:
-        last, seen, values = None, set(), [None] * len(VALUE_COLUMNS)
+        last, values = None, [None] * len(VALUE_COLUMNS)
     out = []
     for pdf in batches:
         pdf = pdf.sort_values(["file_seq", "version", "n_name"], kind="stable")
         for row in pdf.itertuples(index=False):
-            tag = f"{row.n_name}:{row.version}"
-            if tag in seen:
-                continue
-            seen.add(tag)
             order = (int(row.version), row.n_name)
             current = [getattr(row, c) for c in VALUE_COLUMNS]
             current = [None if (v is None or (isinstance(v, float) and pd.isna(v))) else v for v in current]
@@ -57,7 +53,7 @@ def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
                 last, values = order, current
             out.append((row.n_name, int(row.id), int(row.version), int(row.file_seq), late, *flags))
     if last is not None:
-        state.update((last[0], last[1], sorted(seen), *values))
+        state.update((last[0], last[1], *values))
     if out:
         yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 
@@ -69,7 +65,8 @@ def stream_change_flags(history_stream: DataFrame) -> DataFrame:
     need not have this package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = watched_rows(history_stream).select("n_name", "id", "version", "file_seq", *VALUE_COLUMNS)
+    rows = (watched_rows(history_stream).select("n_name", "id", "version", "file_seq", *VALUE_COLUMNS)
+            .dropDuplicates(["n_name", "id", "version"]))
     return rows.groupBy("id").applyInPandasWithState(
         _advance, outputStructType=OUTPUT_SCHEMA, stateStructType=STATE_SCHEMA,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
