@@ -21,7 +21,7 @@ def tag_columns(hist: DataFrame) -> DataFrame:
     return watched_rows(hist).select("n_name", "id", "version", *VALUE_COLUMNS)
 
 
-def flag_changes(rows: DataFrame, typed: bool = False, split: bool | None = None) -> DataFrame:
+def flag_changes(rows: DataFrame, typed: bool = False, split: bool = False) -> DataFrame:
     """Add one 0/1 flag per watched value against the previous row of the element.
 
     The sequence is the rows of one ``id`` ordered by (version, n_name) —
@@ -42,9 +42,9 @@ def flag_changes(rows: DataFrame, typed: bool = False, split: bool | None = None
     return with_prev.select(*rows.columns, *flags)
 
 
-def change_flags(hist: DataFrame, typed: bool = False) -> DataFrame:
+def change_flags(hist: DataFrame, typed: bool = False, split: bool = False) -> DataFrame:
     """Change flags of every watched history version."""
-    return flag_changes(watched_rows(hist), typed=typed).select(*FLAG_OUTPUT)
+    return flag_changes(watched_rows(hist), typed=typed, split=split).select(*FLAG_OUTPUT)
 
 
 # Reference SQL (DuckDB) for the watched-tag projection and the change flags.

@@ -6,9 +6,10 @@ A window partitioned by element id does this in one shuffle, but all rows of
 one id then sit in one task: an id holding a large share of the rows would
 make one task sort and buffer all of them.
 
-``previous_values`` counts rows per id first (a partial aggregate, cheap).
-When no id exceeds ``hot_rows`` it uses the plain window.  Otherwise it
-range-partitions the rows on (key, order), so a long sequence is cut into
+``previous_values`` uses the plain window unless asked to split; callers
+decide with :func:`has_hot_key` on the source table's id column (a
+one-column scan and a partial aggregate; raw counts bound the counts of any
+rows derived from it).  The split plan range-partitions the rows on (key, order), so a long sequence is cut into
 contiguous pieces over many tasks, runs the window per (key, piece), and
 repairs the first row of each piece from a boundary table holding one row
 per range partition (its last row, and the last marked row of its last key,
@@ -27,25 +28,23 @@ from roadedits.session import stored
 HOT_ROWS = 2_000_000
 
 
-def _has_hot_key(rows: DataFrame, key: list[str], hot_rows: int) -> bool:
+def has_hot_key(rows: DataFrame, key: list[str], hot_rows: int = HOT_ROWS) -> bool:
+    """Whether some key holds more than ``hot_rows`` rows; pass only the key columns of a source table."""
     top = rows.groupBy(*key).count().agg(F.max("count").alias("m")).first()["m"]
     return top is not None and top > hot_rows
 
 
 def previous_values(rows: DataFrame, key: list[str], order: list[str], values: list[str],
-                    mark: Column | None = None, hot_rows: int = HOT_ROWS,
-                    parts: int | None = None, split: bool | None = None) -> DataFrame:
+                    mark: Column | None = None, parts: int | None = None, split: bool = False) -> DataFrame:
     """Add ``_prev`` (struct of ``values`` of the previous row of the same key, NULL for the first)
     and, with ``mark``, ``_prev_marked`` (the same struct of the last earlier row where ``mark`` holds).
 
-    ``split`` forces (True) or forbids (False) the split plan; by default it
-    is used only when some key holds more than ``hot_rows`` rows.
+    ``split`` chooses the plan that cuts long sequences over ``parts`` tasks
+    (default: the shuffle partition count); see :func:`has_hot_key`.
     """
     if mark is not None:
         rows = rows.withColumn("_mark", mark)
     vals = F.struct(*[F.col(v) for v in values])
-    if split is None:
-        split = _has_hot_key(rows, key, hot_rows)
     if not split:
         w = Window.partitionBy(*key).orderBy(*order)
         out = rows.withColumn("_prev", F.lag(vals).over(w))

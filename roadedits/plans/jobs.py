@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadedits.operators import changes, history, ledger, points, spatial
 from roadedits.plans import refresh, reports, roads
 from roadedits.sources.osc import parse_osc
+from roadedits.operators.sequence import has_hot_key
 from roadedits.session import stored
 from roadedits.sources.tables import Tables
 from roadedits.plans.ingest import new_versions
@@ -23,6 +24,11 @@ def _hist(t: Tables) -> DataFrame:
     return history.dedupe_history(t.edit_history)
 
 
+def _split(t: Tables) -> bool:
+    """Whether some element id is long enough to cut its sequence over several tasks (raw id counts)."""
+    return has_hot_key(t.edit_history.select("id"), ["id"])
+
+
 def _hist_points(t: Tables) -> DataFrame:
     # placement reads the history in many branches (nodes, way refs, relation members, ...):
     # deduplicate it once and let every branch read the stored rows
@@ -44,11 +50,13 @@ def tag_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.change_flags(_hist(Tables(spark, folder)))
+    t = Tables(spark, folder)
+    return changes.change_flags(_hist(t), split=_split(t))
 
 
 def change_flags_typed(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.change_flags(_hist(Tables(spark, folder)), typed=True)
+    t = Tables(spark, folder)
+    return changes.change_flags(_hist(t), typed=True, split=_split(t))
 
 
 # ------------------------------------------------------------- points
@@ -131,33 +139,35 @@ def town_extents_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def edit_flags(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.edit_flags(_hist_points(t), t.area_polygons)
+    return reports.edit_flags(_hist_points(t), t.area_polygons, split=_split(t))
 
 
 def report_users(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.report_users(reports.edit_flags(_hist_points(t), t.area_polygons), t.participants)
+    flags = reports.edit_flags(_hist_points(t), t.area_polygons, split=_split(t))
+    return reports.report_users(flags, t.participants)
 
 
 def report_user_days(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.report_user_days(reports.touching_flags(_hist_points(t), t.area_polygons), t.participants)
+    flags = reports.touching_flags(_hist_points(t), t.area_polygons, split=_split(t))
+    return reports.report_user_days(flags, t.participants)
 
 
 def report_days(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.report_days(reports.touching_flags(_hist_points(t), t.area_polygons))
+    return reports.report_days(reports.touching_flags(_hist_points(t), t.area_polygons, split=_split(t)))
 
 
 def report_town_days(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    flags = reports.touching_flags(_hist_points(t), t.area_polygons, keep_points=True)
+    flags = reports.touching_flags(_hist_points(t), t.area_polygons, keep_points=True, split=_split(t))
     return reports.report_town_days(flags, t.area_polygons, t.participants)
 
 
 def report_big_town_days(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    flags = reports.touching_flags(_hist_points(t), t.area_polygons, keep_points=True)
+    flags = reports.touching_flags(_hist_points(t), t.area_polygons, keep_points=True, split=_split(t))
     return reports.report_big_town_days(flags, t.area_polygons)
 
 

@@ -32,7 +32,7 @@ from roadedits.functions.tags import FLAG_COLUMNS, VALUE_COLUMNS
 from roadedits.operators.changes import watched_rows
 from roadedits.operators.history import dedupe_history, promote
 from roadedits.operators.points import hist_points
-from roadedits.operators.sequence import previous_values
+from roadedits.operators.sequence import has_hot_key, previous_values
 from roadedits.operators.spatial import with_country
 from roadedits.plans import reports
 from roadedits.session import stored
@@ -73,7 +73,7 @@ def refresh_calc_table(hist: DataFrame, dump: DataFrame, calc: DataFrame | None)
 
 
 def flag_table(calc: DataFrame, polygons: DataFrame, since=reports.CONTEST_START,
-               split: bool | None = None) -> DataFrame:
+               split: bool = False) -> DataFrame:
     """Watched versions touching the country with touch flags, a contest mark and contest flags."""
     rows = with_country(watched_rows(calc.filter(F.col("points").isNotNull())), polygons)
     rows = (rows.filter(geo.points_intersect("points", F.col("country_idx")))
@@ -130,7 +130,7 @@ def combine_reports(parts: dict[str, DataFrame]) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, history: DataFrame, dump: DataFrame, polygons: DataFrame,
                     participants: DataFrame, calc_path: str | None = None,
-                    since=reports.CONTEST_START) -> dict[str, DataFrame]:
+                    since=reports.CONTEST_START, split: bool | None = None) -> dict[str, DataFrame]:
     """Run the nightly refresh and return the five reports by name.
 
     ``history`` is the landed change log, deduplicated once here and
@@ -138,13 +138,16 @@ def nightly_refresh(spark: SparkSession, history: DataFrame, dump: DataFrame, po
     ``calc_path`` the calculation table there is read, refreshed and
     rewritten (through a stored copy, since a table cannot be overwritten
     while it is read); without it the table is built from scratch and kept
-    only for this run.
+    only for this run.  ``split`` (default: decided from the history's id
+    column) cuts very long element sequences over several tasks.
     """
+    if split is None:
+        split = has_hot_key(history.select("id"), ["id"])
     hist = stored(dedupe_history(history), "hist")
     calc = refresh_calc_table(hist, dump, read_calc_table(spark, calc_path))
     calc = stored(calc, "calc")
     if calc_path:
         calc.write.mode("overwrite").parquet(calc_path)
         calc = spark.read.parquet(calc_path)
-    flags = stored(flag_table(calc, polygons, since), "flags")
+    flags = stored(flag_table(calc, polygons, since, split), "flags")
     return reports_from_flags(flags, polygons, participants)

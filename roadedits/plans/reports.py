@@ -49,20 +49,21 @@ def day_label(ts="ts") -> F.Column:
     return F.date_format(F.col(ts), DAY_FORMAT)
 
 
-def edit_flags(hist_pts: DataFrame, polygons: DataFrame, since=CONTEST_START) -> DataFrame:
+def edit_flags(hist_pts: DataFrame, polygons: DataFrame, since=CONTEST_START, split: bool = False) -> DataFrame:
     """Row-level flags of watched edits within the country since ``since``."""
     rows = watched_rows(hist_pts)
     if since is not None:
         rows = rows.filter(F.col("ts") >= F.lit(since))
     rows = country_filter(rows, polygons, "within")
-    return flag_changes(rows).select(*FLAG_OUTPUT)
+    return flag_changes(rows, split=split).select(*FLAG_OUTPUT)
 
 
-def touching_flags(hist_pts: DataFrame, polygons: DataFrame, keep_points: bool = False) -> DataFrame:
+def touching_flags(hist_pts: DataFrame, polygons: DataFrame, keep_points: bool = False,
+                   split: bool = False) -> DataFrame:
     """Flags of watched edits of any date with a point in the country or on its border."""
     rows = country_filter(watched_rows(hist_pts), polygons, "intersects")
     cols = FLAG_OUTPUT + (["points"] if keep_points else [])
-    return flag_changes(rows).select(*cols)
+    return flag_changes(rows, split=split).select(*cols)
 
 
 def report_users(flags_within: DataFrame, participants: DataFrame) -> DataFrame:

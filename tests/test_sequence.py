@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadedits.operators import changes
-from roadedits.operators.sequence import previous_values
+from roadedits.operators.sequence import has_hot_key, previous_values
 
 from helpers import history_df
 
@@ -35,11 +35,13 @@ def test_change_flags_split_equals_window(spark, data_dir):
     assert _collect(split.drop("tags", "nodes", "members")) == _collect(plain.drop("tags", "nodes", "members"))
 
 
-def test_hot_key_is_detected(spark):
+def test_hot_key_is_detected_and_split(spark):
     t0 = dt.datetime(2021, 9, 12)
     hist = history_df(spark, [dict(n_name="node", id=1, version=v, ts=t0, tags={"lit": "yes" if v % 2 else "no"})
                               for v in range(1, 41)])
+    assert has_hot_key(hist.select("id"), ["id"], hot_rows=10)
+    assert not has_hot_key(hist.select("id"), ["id"], hot_rows=40)
     rows = changes.watched_rows(hist)
-    auto = previous_values(rows, ["id"], ["version", "n_name"], ["lit"], hot_rows=10)
+    split = previous_values(rows, ["id"], ["version", "n_name"], ["lit"], split=True, parts=4)
     plain = previous_values(rows, ["id"], ["version", "n_name"], ["lit"], split=False)
-    assert _collect(auto.select("id", "version", "_prev")) == _collect(plain.select("id", "version", "_prev"))
+    assert _collect(split.select("id", "version", "_prev")) == _collect(plain.select("id", "version", "_prev"))
