@@ -34,9 +34,41 @@ def _box(box) -> tuple[float, float, float, float]:
     return geo.projected_box(*box)
 
 
+BBOX_COLUMNS = ("xmin", "ymin", "xmax", "ymax")
+# Edge of the grid cells an indexed line table is clustered by (EPSG:3857 units).
+INDEX_CELL = 2000.0
+
+
+def with_bbox(lines: DataFrame) -> DataFrame:
+    """Lines with their bounding box as four flat columns (xmin, ymin, xmax, ymax)."""
+    return lines.select(*[c for c in lines.columns if c not in BBOX_COLUMNS], *geo.line_bbox_columns("way"))
+
+
+def write_line_index(lines: DataFrame, path: str, cell: float = INDEX_CELL) -> None:
+    """Write lines with flat bbox columns, clustered by grid cell of their lower-left corner.
+
+    Box queries over the written table filter on the flat columns first;
+    Parquet keeps min/max statistics per row group, and clustering by cell
+    keeps them tight, so a box query reads only the row groups near it.
+    """
+    idx = with_bbox(lines)
+    key = [F.floor(F.col("ymin") / cell).alias("_cy"), F.floor(F.col("xmin") / cell).alias("_cx")]
+    (idx.select("*", *key).repartitionByRange("_cy", "_cx").sortWithinPartitions("_cy", "_cx")
+     .drop("_cy", "_cx").write.parquet(path))
+
+
 def lines_in_box(lines: DataFrame, box=DEFAULT_BOX) -> DataFrame:
-    """Line features with a segment or vertex touching the closed box."""
-    return lines.filter(geo.line_touches_box("way", _box(box)))
+    """Line features with a segment or vertex touching the closed box.
+
+    When the table carries flat bbox columns (see :func:`write_line_index`),
+    their overlap with the box is tested first: an exact necessary
+    condition that reaches the Parquet scan as pushed filters.
+    """
+    b = _box(box)
+    if set(BBOX_COLUMNS) <= set(lines.columns):
+        lines = lines.filter((F.col("xmax") >= b[0]) & (F.col("xmin") <= b[2])
+                             & (F.col("ymax") >= b[1]) & (F.col("ymin") <= b[3]))
+    return lines.filter(geo.line_touches_box("way", b))
 
 
 def roads_in_box(lines: DataFrame, box=DEFAULT_BOX) -> DataFrame:

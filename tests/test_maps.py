@@ -147,3 +147,20 @@ def test_town_extent_by_id_and_by_name(spark, data_dir):
     assert by_name.min_lon is not None and by_name.min_lon <= by_name.max_lon
     missing = roads.town_extent(polys, town="no such town").first()
     assert missing.min_lon is None and missing.max_lat is None
+
+
+def test_indexed_lines_answer_like_raw_lines_and_push_the_box(spark, data_dir, tmp_folder):
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/road_lines.parquet")
+    path = f"{tmp_folder}/lines_index"
+    roads.write_line_index(lines, path)
+    indexed = spark.read.parquet(path)
+    assert rows_of_box(roads.roads_in_box(indexed)) == rows_of_box(roads.roads_in_box(lines))
+    assert rows_of_box(roads.roads_speed(indexed)) == rows_of_box(roads.roads_speed(lines))
+    df = roads.roads_in_box(indexed)
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and "GreaterThanOrEqual(xmax" in pushed[0] and "LessThanOrEqual(ymin" in pushed[0]
+
+
+def rows_of_box(df):
+    return sorted(map(repr, df.collect()))
