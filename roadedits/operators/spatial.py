@@ -99,12 +99,16 @@ def _town_cell_size(towns: DataFrame, cell: float | None) -> float:
         cell *= 2
 
 
-def points_in_towns(rows: DataFrame, keys: list[str], towns: DataFrame, cell: float | None = None) -> DataFrame:
-    """Distinct (keys, town_id, town) for every town row containing a point of the row.
-
-    Boundaries count as inside, holes as outside.  The town grid is built
-    from the fixed area table and its size is bounded by MAX_TOWN_CELLS, so
-    it is broadcast; the edit rows never shuffle for the match itself.
+def points_in_towns(rows: DataFrame, keys: list[str], towns: DataFrame, cell: float | None = None,
+                    town_cols: tuple[str, ...] = ("town_id", "town")) -> DataFrame:
+    """Distinct (keys, town columns) for every town row containing a point of the row.
+
+    Boundaries count as inside, holes as outside.  ``town_cols`` picks what
+    identifies a match: the area row (``town_id``) and/or its name
+    (``town``); one distinct on them is the only shuffle.  The town grid is
+    built from the fixed area table and its size is bounded by
+    MAX_TOWN_CELLS, so it is broadcast; the edit rows never shuffle for the
+    match itself.
     """
     size = _town_cell_size(towns, cell)
     grid = town_grid(towns, size)
@@ -113,7 +117,7 @@ def points_in_towns(rows: DataFrame, keys: list[str], towns: DataFrame, cell: fl
               .select(*keys, "pt", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
     hits = (pts.join(F.broadcast(grid), ["cx", "cy"])
             .filter(geo.classify_in_area(F.col("pt"), F.col("idx")) >= 1))
-    return hits.select(*keys, "town_id", "town").distinct()
+    return hits.select(*keys, *town_cols).distinct()
 
 
 # ------------------------------------------------------------ roads / lamps

@@ -94,8 +94,7 @@ def town_day_report(flags_touching: DataFrame, polygons: DataFrame, min_area: fl
               .groupBy(*keys)
               .agg(*_sums(), geo.point_set(F.flatten(F.collect_list("points"))).alias("points")))
     towns = town_areas(polygons, min_area)
-    matched = points_in_towns(groups, keys + list(FLAG_COLUMNS), towns, cell)
-    per_town = matched.select(*keys, *FLAG_COLUMNS, "town").distinct()
+    per_town = points_in_towns(groups, keys + list(FLAG_COLUMNS), towns, cell, town_cols=("town",))
     return (per_town.groupBy("town", "day", "mode")
             .agg(F.array_sort(F.collect_set("osm_user")).alias("users"), *_sums()))
 
