@@ -81,3 +81,8 @@ hist AS (
 """
 
 LAST_EDIT_SQL = "SELECT max(ts) AS last_ts FROM edit_history"
+
+HISTORY_DEDUPE_SQL = f"""
+WITH {HIST_SQL_CTE}
+SELECT id, version, n_name, mode, ts, uid, osm_user, changeset, lat, lon, tags, nodes, members, file_seq FROM hist
+"""

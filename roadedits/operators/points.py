@@ -263,3 +263,5 @@ SELECT DISTINCT id, version, ref FROM (SELECT id, version, unnest(nodes) AS ref
 WHERE ref NOT IN (SELECT id FROM hist WHERE n_name = 'node' AND lat IS NOT NULL AND lon IS NOT NULL)
   AND ref NOT IN (SELECT id FROM node_dump)
 """
+
+HIST_POINTS_SQL = f"WITH {HIST_SQL_CTE}, {POINTS_SQL_CTE} SELECT * FROM hp"

@@ -473,3 +473,49 @@ near AS (SELECT DISTINCT gid, lamp_id FROM pairs s
              + (s.py - (s.ay + t * (s."by" - s.ay))) * (s.py - (s.ay + t * (s."by" - s.ay))) <= 100.0)
 SELECT r.road_id, r.lit, CAST(count(n.lamp_id) AS BIGINT) AS lamps
 FROM roads r LEFT JOIN near n USING (gid) GROUP BY r.gid, r.road_id, r.lit"""
+
+# The default town: upper-cased name of the largest city or town, ties to the smaller osm_id.
+TOWN_EXTENT_SQL = f"""
+WITH pick AS (SELECT upper(name) AS town FROM area_polygons WHERE place IN ('city', 'town')
+              ORDER BY way_area DESC, osm_id ASC LIMIT 1),
+v AS (SELECT unnest(flatten(flatten(way))) AS p FROM area_polygons
+      WHERE place IN ('city', 'town') AND upper(name) = (SELECT town FROM pick)),
+b AS (SELECT min(p.x) AS x0, min(p.y) AS y0, max(p.x) AS x1, max(p.y) AS y1 FROM v)
+SELECT {_shift_sql(_LON_SQL.format(x='x0'))} AS min_lon, {_LAT_SQL.format(y='y0')} AS min_lat,
+  {_shift_sql(_LON_SQL.format(x='x1'))} AS max_lon, {_LAT_SQL.format(y='y1')} AS max_lat FROM b"""
+
+# Default map box in metres (corners NE 55.9, 38.1 and SW 55.7, 37.7 degrees).
+_BOX_SQL = """box AS (SELECT least(x1, x2) AS bx0, greatest(x1, x2) AS bx1, least(y1, y2) AS by0, greatest(y1, y2) AS by1
+  FROM (SELECT 6378137.0 * radians(38.1) AS x1, 6378137.0 * radians(37.7) AS x2,
+               6378137.0 * ln(tan(pi() / 4 + radians(55.9) / 2)) AS y1,
+               6378137.0 * ln(tan(pi() / 4 + radians(55.7) / 2)) AS y2))"""
+
+
+def _corner_side_sql(cx: str, cy: str) -> str:
+    return f'sign((s.bx - s.ax) * ({cy} - s.ay) - (s."by" - s.ay) * ({cx} - s.ax))'
+
+
+# A segment meets the closed rectangle when their boxes overlap and the segment's line does not
+# leave all four corners strictly on one side (separating-axis test).
+_BOX_HIT_SQL = f"""
+{_BOX_SQL},
+src AS (SELECT row_number() OVER () AS rid, osm_id, highway, tags, way FROM road_lines),
+s AS (SELECT rid, way[i].x AS ax, way[i].y AS ay, way[i + 1].x AS bx, way[i + 1].y AS "by"
+      FROM (SELECT rid, way, unnest(range(1, len(way))) AS i FROM src)),
+hit AS (SELECT DISTINCT s.rid FROM s, box
+        WHERE greatest(s.ax, s.bx) >= bx0 AND least(s.ax, s.bx) <= bx1
+          AND greatest(s.ay, s."by") >= by0 AND least(s.ay, s."by") <= by1
+          AND NOT (({_corner_side_sql('bx0', 'by0')} > 0 AND {_corner_side_sql('bx1', 'by0')} > 0
+                    AND {_corner_side_sql('bx0', 'by1')} > 0 AND {_corner_side_sql('bx1', 'by1')} > 0)
+                OR ({_corner_side_sql('bx0', 'by0')} < 0 AND {_corner_side_sql('bx1', 'by0')} < 0
+                    AND {_corner_side_sql('bx0', 'by1')} < 0 AND {_corner_side_sql('bx1', 'by1')} < 0)))"""
+
+ROADS_IN_BOX_SQL = f"""
+WITH {_BOX_HIT_SQL}
+SELECT osm_id, highway FROM src WHERE rid IN (SELECT rid FROM hit)"""
+
+# Distinct speed values of the main roads in the default box, in code-point order with NULL last.
+VALUE_DICT_SQL = f"""
+WITH {_BOX_HIT_SQL}
+SELECT CAST(row_number() OVER (ORDER BY l ASC NULLS LAST) AS INTEGER) AS pos, l
+FROM (SELECT DISTINCT tags['maxspeed'] AS l FROM src WHERE rid IN (SELECT rid FROM hit) AND {_MAIN_SQL})"""

@@ -11,6 +11,11 @@ from roadedits.sources.tables import TABLES
 from helpers import rows_of, norm
 
 CASES = {
+    "history_dedupe": (jobs.history_dedupe, history.HISTORY_DEDUPE_SQL),
+    "hist_points": (jobs.hist_points, points.HIST_POINTS_SQL),
+    "town_extent": (jobs.town_extent, roads.TOWN_EXTENT_SQL),
+    "roads_in_box": (jobs.roads_in_box, roads.ROADS_IN_BOX_SQL),
+    "value_dict": (jobs.value_dict, roads.VALUE_DICT_SQL),
     "last_edit": (jobs.last_edit, history.LAST_EDIT_SQL),
     "tag_columns": (jobs.tag_columns, changes.TAG_COLUMNS_SQL),
     "change_flags": (jobs.change_flags, changes.CHANGE_FLAGS_SQL),
