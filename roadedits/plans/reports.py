@@ -45,8 +45,9 @@ def _sums(cols=FLAG_COLUMNS):
     return [F.sum(c).cast("bigint").alias(c) for c in cols]
 
 
-def day_label(ts="ts") -> F.Column:
-    return F.date_format(F.col(ts), DAY_FORMAT)
+def day_label(ts="ts", fmt: str = DAY_FORMAT) -> F.Column:
+    """Day of an edit as text; the default ``dd.MM`` merges years, ``yyyy-MM-dd`` keeps them apart."""
+    return F.date_format(F.col(ts), fmt)
 
 
 def edit_flags(hist_pts: DataFrame, polygons: DataFrame, since=CONTEST_START, split: bool = False) -> DataFrame:
@@ -72,17 +73,17 @@ def report_users(flags_within: DataFrame, participants: DataFrame) -> DataFrame:
     return rows.groupBy("osm_user", "mode").agg(*_sums())
 
 
-def report_user_days(flags_touching: DataFrame, participants: DataFrame) -> DataFrame:
-    rows = only_participants(flags_touching, participants).withColumn("day", day_label())
+def report_user_days(flags_touching: DataFrame, participants: DataFrame, day_format: str = DAY_FORMAT) -> DataFrame:
+    rows = only_participants(flags_touching, participants).withColumn("day", day_label(fmt=day_format))
     return rows.groupBy("day", "osm_user", "mode").agg(*_sums())
 
 
-def report_days(flags_touching: DataFrame) -> DataFrame:
-    return flags_touching.withColumn("day", day_label()).groupBy("day", "mode").agg(*_sums())
+def report_days(flags_touching: DataFrame, day_format: str = DAY_FORMAT) -> DataFrame:
+    return flags_touching.withColumn("day", day_label(fmt=day_format)).groupBy("day", "mode").agg(*_sums())
 
 
 def town_day_report(flags_touching: DataFrame, polygons: DataFrame, min_area: float | None = None,
-                    cell: float | None = None) -> DataFrame:
+                    cell: float | None = None, day_format: str = DAY_FORMAT) -> DataFrame:
     """Flag sums per (town, day, mode) with the sorted distinct editors.
 
     Edits are first summed per (element, day, editor, mode) with the union of
@@ -90,7 +91,7 @@ def town_day_report(flags_touching: DataFrame, polygons: DataFrame, min_area: fl
     contains one of its points.  ``flags_touching`` must keep ``points``.
     """
     keys = ["n_name", "id", "day", "osm_user", "mode"]
-    groups = (flags_touching.withColumn("day", day_label())
+    groups = (flags_touching.withColumn("day", day_label(fmt=day_format))
               .groupBy(*keys)
               .agg(*_sums(), geo.point_set(F.flatten(F.collect_list("points"))).alias("points")))
     towns = town_areas(polygons, min_area)
@@ -100,14 +101,14 @@ def town_day_report(flags_touching: DataFrame, polygons: DataFrame, min_area: fl
 
 
 def report_town_days(flags_touching: DataFrame, polygons: DataFrame, participants: DataFrame,
-                     cell: float | None = None) -> DataFrame:
+                     cell: float | None = None, day_format: str = DAY_FORMAT) -> DataFrame:
     rows = only_participants(flags_touching, participants)
-    return town_day_report(rows, polygons, None, cell)
+    return town_day_report(rows, polygons, None, cell, day_format)
 
 
 def report_big_town_days(flags_touching: DataFrame, polygons: DataFrame, min_area: float = BIG_TOWN_AREA,
-                         cell: float | None = None) -> DataFrame:
-    return town_day_report(flags_touching, polygons, min_area, cell)
+                         cell: float | None = None, day_format: str = DAY_FORMAT) -> DataFrame:
+    return town_day_report(flags_touching, polygons, min_area, cell, day_format)
 
 
 def report_tag_users(hist: DataFrame, participants: DataFrame, key: str = "maxspeed:type",

@@ -193,10 +193,15 @@ def style_lookup(features: DataFrame, mode: int) -> DataFrame:
             .drop("key"))
 
 
-def legend(dictionary: DataFrame, mode: int) -> DataFrame:
-    """Legend rows (pos, value, colour); values are looked up raw, as the page does."""
+def legend(dictionary: DataFrame, mode: int, normalise: bool = False) -> DataFrame:
+    """Legend rows (pos, value, colour).
+
+    Values are looked up raw, as the page does, so 'yes' misses the 'YES'
+    colour; ``normalise`` looks them up upper-cased like the line style.
+    """
     colours = bounded_broadcast(colour_table(dictionary.sparkSession).filter(F.col("mode") == mode))
-    return (dictionary.withColumn("key", legend_key("l"))
+    key = style_key("l") if normalise else legend_key("l")
+    return (dictionary.withColumn("key", key)
             .join(colours.select("key", "colour"), "key", "left")
             .select("pos", "l", "colour"))
 

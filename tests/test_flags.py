@@ -90,3 +90,12 @@ def test_day_label_drops_the_year(spark):
     ])
     out = reports.report_days(changes.change_flags(hist)).collect()
     assert [(r.day, r.lit_chng) for r in out] == [("12.09", 2)]
+
+
+def test_day_format_can_keep_years_apart(spark):
+    hist = history_df(spark, [
+        dict(n_name="node", id=1, version=1, ts=dt.datetime(2021, 9, 12), tags={"lit": "yes"}),
+        dict(n_name="node", id=2, version=1, ts=dt.datetime(2022, 9, 12), tags={"lit": "yes"}),
+    ])
+    out = reports.report_days(changes.change_flags(hist), day_format="yyyy-MM-dd").collect()
+    assert sorted((r.day, r.lit_chng) for r in out) == [("2021-09-12", 1), ("2022-09-12", 1)]

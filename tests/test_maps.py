@@ -52,6 +52,8 @@ def test_style_uppercases_but_legend_looks_up_raw_values(spark):
     assert legend == {"yes": None, None: None}
     legend0 = {r.l: r.colour for r in roads.legend(roads.value_dict(feats), 0).collect()}
     assert legend0[None] == "#0F0F0F"
+    fixed = {r.l: r.colour for r in roads.legend(roads.value_dict(feats), 3, normalise=True).collect()}
+    assert fixed == {"yes": "#07FF00", None: "#0F0F0F"}
 
 
 def test_unknown_mode_is_an_error(spark):
