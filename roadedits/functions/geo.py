@@ -186,14 +186,41 @@ def classify_in_area(p: Column, index: Column) -> Column:
     return F.coalesce(F.array_max(F.transform(index, lambda idx: classify_in_polygon(p, idx))), F.lit(0))
 
 
-def points_intersect(points, index: Column) -> Column:
+# Class of a grid cell that some edge of the area touches: its points need the exact test.
+BORDER_CELL = 3
+
+
+def classify_with_grid(p: Column, index: Column, grid: Column) -> Column:
+    """Class of a point (0 outside, 1 boundary, 2 inside) using a cell-class grid first.
+
+    ``grid`` is ``struct<x0, y0, s, nx, ny, cls array<int>>``: a dense grid
+    over the area's box whose cells no edge touches carry the class of all
+    their points.  Only points in border cells (or, without a grid cell,
+    outside the box: class 0) reach the banded exact test.
+    """
+    cx = F.floor((p["x"] - grid["x0"]) / grid["s"])
+    cy = F.floor((p["y"] - grid["y0"]) / grid["s"])
+    on_grid = (cx >= 0) & (cx < grid["nx"]) & (cy >= 0) & (cy < grid["ny"])
+    cell = F.element_at(grid["cls"], (cy * grid["nx"] + cx + 1).cast("int"))
+    return (F.when(~on_grid, F.lit(0))
+            .otherwise(bind(cell, lambda c: F.when(c == BORDER_CELL, classify_in_area(p, index)).otherwise(c))))
+
+
+def _classifier(index: Column, grid: Column | None):
+    if grid is None:
+        return lambda p: classify_in_area(p, index)
+    return lambda p: classify_with_grid(p, index, grid)
+
+
+def points_intersect(points, index: Column, grid: Column | None = None) -> Column:
     """Some point lies inside the area or on its boundary; NULL points give NULL."""
-    return F.exists(_col(points), lambda p: classify_in_area(p, index) >= 1)
+    cls = _classifier(index, grid)
+    return F.exists(_col(points), lambda p: cls(p) >= 1)
 
 
-def points_within(points, index: Column) -> Column:
+def points_within(points, index: Column, grid: Column | None = None) -> Column:
     """Every point inside or on the boundary, and at least one strictly inside."""
-    classes = F.transform(_col(points), lambda p: classify_in_area(p, index))
+    classes = F.transform(_col(points), _classifier(index, grid))
     return bind(classes, lambda cs: F.forall(cs, lambda c: c >= 1) & F.exists(cs, lambda c: c == 2))
 
 

@@ -33,7 +33,7 @@ from roadedits.operators.changes import watched_rows
 from roadedits.operators.history import dedupe_history, promote
 from roadedits.operators.points import hist_points
 from roadedits.operators.sequence import has_hot_key, previous_values
-from roadedits.operators.spatial import with_country
+from roadedits.operators.spatial import country_columns, with_country
 from roadedits.plans import reports
 from roadedits.session import stored
 
@@ -76,10 +76,11 @@ def flag_table(calc: DataFrame, polygons: DataFrame, since=reports.CONTEST_START
                split: bool = False) -> DataFrame:
     """Watched versions touching the country with touch flags, a contest mark and contest flags."""
     rows = with_country(watched_rows(calc.filter(F.col("points").isNotNull())), polygons)
-    rows = (rows.filter(geo.points_intersect("points", F.col("country_idx")))
-            .withColumn("contest", geo.points_within("points", F.col("country_idx"))
+    idx, grid = country_columns(rows)
+    rows = (rows.filter(geo.points_intersect("points", idx, grid))
+            .withColumn("contest", geo.points_within("points", idx, grid)
                         & (F.lit(True) if since is None else (F.col("ts") >= F.lit(since))))
-            .drop("country_idx"))
+            .drop("country_idx", "country_grid"))
     rows = previous_values(rows, ["id"], ["version", "n_name"], list(VALUE_COLUMNS), mark=F.col("contest"),
                            split=split)
     cols = []

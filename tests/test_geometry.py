@@ -49,10 +49,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("cells", [None, 1, 64, 4096])
 @pytest.mark.parametrize("predicate", ["intersects", "within"])
-def test_country_predicates_on_boundaries_and_holes(spark, predicate):
+def test_country_predicates_on_boundaries_and_holes(spark, predicate, cells):
     rows = _rows(spark, [c[0] for c in CASES])
-    kept = {r.id for r in spatial.country_filter(rows, _country(spark), predicate).collect()}
+    kept = {r.id for r in spatial.country_filter(rows, _country(spark), predicate, cells).collect()}
     want = {i for i, c in enumerate(CASES) if c[1 if predicate == "intersects" else 2]}
     assert kept == want
 
@@ -123,3 +124,15 @@ def test_label_point_lies_on_the_line_nearest_its_centroid(spark):
     out = {r.id: r.p for r in lines.select("id", geo.label_point("way").alias("p")).collect()}
     assert (round(out[1].x, 9), round(out[1].y, 9)) == (7.5, 0.0)  # tie goes to the earlier segment
     assert (out[2].x, out[2].y) == (3.0, 3.0)
+
+
+@pytest.mark.parametrize("predicate", ["intersects", "within"])
+def test_cell_grid_gives_the_exact_answer_on_real_boundaries(spark, data_dir, predicate):
+    from roadedits.operators import history, points
+    folder = f"{data_dir}/sf0.01"
+    hist = history.dedupe_history(spark.read.parquet(f"{folder}/edit_history.parquet"))
+    hp = points.hist_points(hist, spark.read.parquet(f"{folder}/node_dump.parquet"))
+    polys = spark.read.parquet(f"{folder}/area_polygons.parquet")
+    plain = spatial.country_filter(hp, polys, predicate, cells=0).select("n_name", "id", "version")
+    grid = spatial.country_filter(hp, polys, predicate, cells=20000).select("n_name", "id", "version")
+    assert sorted(map(tuple, grid.collect())) == sorted(map(tuple, plain.collect()))
