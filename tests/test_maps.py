@@ -166,3 +166,66 @@ def test_indexed_lines_answer_like_raw_lines_and_push_the_box(spark, data_dir, t
 
 def rows_of_box(df):
     return sorted(map(repr, df.collect()))
+
+
+def _py_label(way):
+    segs = list(zip(way, way[1:]))
+    tot = wx = wy = 0.0
+    for a, b in segs:
+        ln = math.hypot(b.x - a.x, b.y - a.y)
+        tot += ln
+        wx += ln * (a.x + b.x) / 2
+        wy += ln * (a.y + b.y) / 2
+    if len(way) < 2 or tot == 0:
+        return way[0].x, way[0].y
+    cx, cy = wx / tot, wy / tot
+    best = None
+    for i, (a, b) in enumerate(segs):
+        dx, dy = b.x - a.x, b.y - a.y
+        l2 = dx * dx + dy * dy
+        t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((cx - a.x) * dx + (cy - a.y) * dy) / l2))
+        qx, qy = a.x + t * dx, a.y + t * dy
+        cand = ((cx - qx) ** 2 + (cy - qy) ** 2, i, qx, qy)
+        best = cand if best is None or cand[:2] < best[:2] else best
+    return best[2], best[3]
+
+
+def _py_touches(way, box):
+    x0, y0, x1, y1 = box
+    if len(way) < 2:
+        return any(x0 <= p.x <= x1 and y0 <= p.y <= y1 for p in way)
+    for a, b in zip(way, way[1:]):
+        lo, hi = 0.0, 1.0
+        ok = True
+        for p, d, mn, mx in ((a.x, b.x - a.x, x0, x1), (a.y, b.y - a.y, y0, y1)):
+            if d == 0:
+                ok = ok and mn <= p <= mx
+            else:
+                t1, t2 = (mn - p) / d, (mx - p) / d
+                lo, hi = max(lo, min(t1, t2)), min(hi, max(t1, t2))
+        if ok and lo <= hi:
+            return True
+    return False
+
+
+def _to_deg(x, y):
+    lon = math.degrees(x / 6378137.0)
+    lon = lon + 360 if lon < 0 else (lon - 360 if lon > 180 else lon)
+    return lon, math.degrees(2 * math.atan(math.exp(y / 6378137.0)) - math.pi / 2)
+
+
+def test_roads_speed_equals_a_plain_computation(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/road_lines.parquet")
+    want = []
+    for r in lines.collect():
+        if r.highway in tags.MAP_ROAD_CLASSES and _py_touches(r.way, BOX):
+            lng, lat = _to_deg(*_py_label(r.way))
+            coords = tuple((round(_to_deg(p.x, p.y)[0], 6), round(_to_deg(p.x, p.y)[1], 6)) for p in r.way)
+            want.append((r.osm_id, r.tags.get("maxspeed"), lng, lat, coords))
+    got = [(r.osm_id, r.l, r.p_lng, r.p_lat, tuple((c.lon, c.lat) for c in r.coords))
+           for r in roads.roads_speed(lines).collect()]
+    assert len(got) == len(want) > 0
+    for g, w in zip(sorted(got, key=lambda t: (t[0], t[4])), sorted(want, key=lambda t: (t[0], t[4]))):
+        assert g[0] == w[0] and g[1] == w[1]
+        assert math.isclose(g[2], w[2], abs_tol=1e-7) and math.isclose(g[3], w[3], abs_tol=1e-7)
+        assert all(math.isclose(a, b, abs_tol=2e-6) for ga, wa in zip(g[4], w[4]) for a, b in zip(ga, wa))
