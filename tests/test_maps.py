@@ -229,3 +229,43 @@ def test_roads_speed_equals_a_plain_computation(spark, data_dir):
         assert g[0] == w[0] and g[1] == w[1]
         assert math.isclose(g[2], w[2], abs_tol=1e-7) and math.isclose(g[3], w[3], abs_tol=1e-7)
         assert all(math.isclose(a, b, abs_tol=2e-6) for ga, wa in zip(g[4], w[4]) for a, b in zip(ga, wa))
+
+
+def _seg_d2(p, a, b):
+    dx, dy = b.x - a.x, b.y - a.y
+    l2 = dx * dx + dy * dy
+    t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((p.x - a.x) * dx + (p.y - a.y) * dy) / l2))
+    return (p.x - (a.x + t * dx)) ** 2 + (p.y - (a.y + t * dy)) ** 2
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_lit_roads_equal_a_plain_computation(spark, data_dir, sf):
+    lines = spark.read.parquet(f"{data_dir}/{sf}/road_lines.parquet")
+    pts = spark.read.parquet(f"{data_dir}/{sf}/road_points.parquet")
+    lamps = [p.way for p in pts.filter(F.col("highway") == "street_lamp").collect()]
+    feats = {}
+    for r in lines.collect():
+        if r.highway in tags.MAP_ROAD_CLASSES and _py_touches(r.way, BOX):
+            key = (tuple((p.x, p.y) for p in r.way), tuple(sorted(r.tags.items())))
+            feats.setdefault(key, r)
+    want = []
+    for (_, _), r in feats.items():
+        near = sorted({tuple(round(v, 6) for v in _to_deg(p.x, p.y)) for p in lamps
+                       if any(_seg_d2(p, a, b) <= 100.0 for a, b in zip(r.way, r.way[1:]))})
+        want.append((r.tags.get("lit"), round(_to_deg(*_py_label(r.way))[0], 5), tuple(near) or None))
+    got = [(r.l, round(r.p_lng, 5), None if r.lamps is None else tuple((c.lon, c.lat) for c in r.lamps))
+           for r in roads.lit_roads(lines, pts).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_crossings_equal_a_plain_computation(spark, data_dir, sf):
+    lines = spark.read.parquet(f"{data_dir}/{sf}/road_lines.parquet")
+    pts = spark.read.parquet(f"{data_dir}/{sf}/road_points.parquet")
+    want = [("line", r.osm_id, r.tags.get("crossing"), round(_to_deg(*_py_label(r.way))[0], 6))
+            for r in lines.collect() if r.highway == "crossing" and _py_touches(r.way, BOX)]
+    want += [("point", r.osm_id, r.tags.get("crossing"), round(_to_deg(r.way.x, r.way.y)[0], 6))
+             for r in pts.collect()
+             if r.highway == "crossing" and BOX[0] <= r.way.x <= BOX[2] and BOX[1] <= r.way.y <= BOX[3]]
+    got = [(r.kind, r.osm_id, r.l, round(r.p_lng, 6)) for r in roads.crossings(lines, pts).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
