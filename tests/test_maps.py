@@ -269,3 +269,20 @@ def test_crossings_equal_a_plain_computation(spark, data_dir, sf):
              if r.highway == "crossing" and BOX[0] <= r.way.x <= BOX[2] and BOX[1] <= r.way.y <= BOX[3]]
     got = [(r.kind, r.osm_id, r.l, round(r.p_lng, 6)) for r in roads.crossings(lines, pts).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_build_places_equals_a_plain_computation(spark, data_dir):
+    polys = spark.read.parquet(f"{data_dir}/odd/area_polygons.parquet")
+    rows = polys.filter(F.col("boundary") == "administrative").collect()
+    parts, levels, names = {}, {}, {}
+    for r in rows:
+        parts[r.osm_id] = parts.get(r.osm_id, 0) + len(r.way)
+        text = (r.admin_level or "").strip()
+        lvl = int(text) if text.lstrip("-").isdigit() else None
+        levels.setdefault(r.osm_id, set()).add(lvl)
+        names.setdefault(r.osm_id, set()).add(r.name)
+    got = {r.osm_id: r for r in roads.build_places(polys).collect()}
+    assert got.keys() == parts.keys()
+    for k, r in got.items():
+        assert r.parts == parts[k]
+        assert r.admin_level in levels[k] and r.name in names[k]

@@ -128,3 +128,49 @@ def test_promotion_append_is_idempotent(spark, tmp_folder):
     assert history.append_promoted(spark, hist, calc_path) == 3
     assert history.append_promoted(spark, hist, calc_path) == 0
     assert spark.read.parquet(calc_path).count() == 5
+
+
+def _merc_py(lon, lat):
+    import math
+    lon = max(-179.999999, min(179.999999, lon))
+    lat = max(-89.999999, min(89.999999, lat))
+    r = 6378137.0
+    return (r * math.radians(lon), r * math.log(math.tan(math.pi / 4 + math.radians(lat) / 2)))
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_literal_way_placement_equals_a_plain_computation(spark, data_dir, sf):
+    folder = f"{data_dir}/{sf}"
+    hist_df = history.dedupe_history(spark.read.parquet(f"{folder}/edit_history.parquet"))
+    dump_df = spark.read.parquet(f"{folder}/node_dump.parquet")
+    rows = hist_df.select("n_name", "id", "version", "ts", "lat", "lon", "nodes").collect()
+    dump = {r.id: _merc_py(r.lon, r.lat) for r in dump_df.collect()}
+    placed = {}
+    for r in rows:
+        if r.lat is not None and r.lon is not None:
+            placed.setdefault(r.id, []).append(r)
+    want = {}
+    for w in rows:
+        if w.n_name != "way":
+            continue
+        pts, by_version = set(), {}
+        for n in set(w.nodes or []):
+            matches = [h for h in placed.get(n, []) if h.ts >= w.ts]
+            if not matches and n in dump:
+                pts.add(dump[n])
+            # matches of the whole way sharing a version number collapse to one point
+            for h in matches:
+                held = by_version.get(h.version)
+                if held is None or (h.id, h.n_name) > (held.id, held.n_name):
+                    by_version[h.version] = h
+        pts |= {_merc_py(h.lon, h.lat) for h in by_version.values()}
+        want[(w.id, w.version)] = sorted(pts) or None
+    got = {(r.id, r.version): None if r.points is None else [(p.x, p.y) for p in r.points]
+           for r in points.way_points_literal(hist_df, dump_df).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        if want[k] is None:
+            assert got[k] is None, k
+        else:
+            assert len(got[k]) == len(want[k]), k
+            assert all(abs(a - c) < 1e-6 and abs(b - d) < 1e-6 for (a, b), (c, d) in zip(got[k], want[k])), k
