@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint-dir", help="shared folder for stored intermediates, if the session has none")
     parser.add_argument("--calc", help="calculation table kept between refresh runs")
     parser.add_argument("--mode", default="errorifexists", help="write mode (default: errorifexists)")
+    parser.add_argument("--cluster", action="store_true", help="apply the partition sizing for large inputs")
     args = parser.parse_args(argv)
 
     names = job_names()
@@ -49,9 +50,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("INPUT and OUTPUT are required")
 
     from roadedits.session import build_session
-    spark = build_session(args.master)
-    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
+    spark = build_session(args.master, cluster=args.cluster)
+    if args.checkpoint_dir and not (spark.conf.get("spark.checkpoint.dir", None)
+                                    or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
 
     if args.job == "refresh":
         from roadedits.plans import refresh

@@ -18,6 +18,18 @@ JOB_CONF = {
 }
 
 
+# Partition sizing for large inputs (applied only when asked for): start shuffles wide and let
+# AQE coalesce them to about 256 MB each, split scans at 256 MB, and treat a shuffle partition as
+# skewed past 5x the median and 512 MB (AQE then splits it for joins).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs need to an existing session."""
     for key, value in JOB_CONF.items():
@@ -26,13 +38,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "roadedits",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or get) a session with the job settings and the UI off."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or get) a session with the job settings and the UI off; ``cluster`` adds CLUSTER_CONF."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
-    for key, value in {**JOB_CONF, **(extra or {})}.items():
+    for key, value in {**JOB_CONF, **(CLUSTER_CONF if cluster else {}), **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -25,3 +25,10 @@ def test_runner_writes_the_job_result(spark, data_dir, tmp_folder):
 def test_unknown_job_is_an_error():
     with pytest.raises(SystemExit):
         main(["no_such_job", "in", "out"])
+
+
+def test_runner_refresh_writes_five_reports(spark, data_dir, tmp_folder):
+    folder = f"{data_dir}/sf0.001"
+    assert main(["refresh", folder, f"{tmp_folder}/reports", "--checkpoint-dir", f"{tmp_folder}/ck"]) == 0
+    days = spark.read.parquet(f"{tmp_folder}/reports/report_days")
+    assert rows_of(days) == rows_of(jobs.report_days(spark, folder))
