@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadedits.functions import geo
-from roadedits.functions.tags import (MAP_ROAD_CLASSES, MODE_KEYS, colour_table, crossing_class,
+from roadedits.functions.tags import (MODE_KEYS, colour_table, crossing_class,
                                       legend_key, speed_class, style_key)
 from roadedits.operators.sizing import bounded_broadcast
 from roadedits.operators.spatial import lamps_near_lines, main_roads, street_lamps

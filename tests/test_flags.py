@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from roadedits.operators import changes
 from roadedits.plans import reports
 
