@@ -97,7 +97,7 @@ def crossing_class(v) -> Column:
 # Map modes and the tag each one shows as the feature value ``l``.
 MODE_KEYS = {0: "maxspeed", 1: "lanes", 3: "lit", 4: "crossing"}
 
-# Line colours of the map page per mode, keyed by the upper-cased value ('' for none).
+# Line colours of the map per mode, keyed by the upper-cased value ('' for none).
 MODE_COLOURS = {
     0: {"5": "#07FF00", "10": "#55FF00", "15": "#AAFF00", "20": "#99FF00", "25": "#C8FF00",
         "30": "#C8FF00", "35": "#FFFB00", "40": "#FFEA00", "45": "#FFB700", "50": "#FF9100",

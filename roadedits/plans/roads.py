@@ -186,7 +186,7 @@ def value_dict(features: DataFrame) -> DataFrame:
 
 
 def style_lookup(features: DataFrame, mode: int) -> DataFrame:
-    """Each feature with the colour the page draws it in (upper-cased value; miss gives NULL)."""
+    """Each feature with the colour the map draws it in (upper-cased value; miss gives NULL)."""
     colours = bounded_broadcast(colour_table(features.sparkSession).filter(F.col("mode") == mode))
     return (features.withColumn("key", style_key("l"))
             .join(colours.select("key", "colour"), "key", "left")
@@ -196,7 +196,7 @@ def style_lookup(features: DataFrame, mode: int) -> DataFrame:
 def legend(dictionary: DataFrame, mode: int, normalise: bool = False) -> DataFrame:
     """Legend rows (pos, value, colour).
 
-    Values are looked up raw, as the page does, so 'yes' misses the 'YES'
+    Values are looked up raw, as the map legend does, so 'yes' misses the 'YES'
     colour; ``normalise`` looks them up upper-cased like the line style.
     """
     colours = bounded_broadcast(colour_table(dictionary.sparkSession).filter(F.col("mode") == mode))
