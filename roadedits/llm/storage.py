@@ -1,0 +1,22 @@
+"""Intermediate tables in the folder that the cluster shares for checkpoints."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from roadedits.session import scratch_dir
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder below ``spark.checkpoint.dir`` and read it back.
+
+    This cuts the lineage: work that was expensive runs once however many
+    branches read it, and a lost executor costs only a new read.  The folder is
+    removed when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    df.write.parquet(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
