@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadedits.llm import neardup
+from roadedits.llm import bpe, neardup
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +16,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicate documents that each document is in."""
     return neardup.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the multilingual byte-level vocabulary of $TOKENIZER_DIR and decode it again."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return bpe.token_digests(table(spark, folder, "documents"), ranks)
