@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadedits.llm import bpe, neardup
+from roadedits.llm import bpe, neardup, quality
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +23,16 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary of $TOKENIZER_DIR and decode it again."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return bpe.token_digests(table(spark, folder, "documents"), ranks)
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.Model:
+    """The quality classifier, trained without the fifth of the documents that tests it."""
+    marks = labels.where(~quality.held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(documents, marks)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely it is that each document is of good quality."""
+    documents = table(spark, folder, "documents")
+    scores = quality.score(documents, quality_model(documents, table(spark, folder, "labels")))
+    return scores.select("doc_id", F.coalesce(quality.held_out(5, 0), F.lit(False)).alias("held_out"), "score", "predicted")
