@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadedits.llm import bpe, neardup, quality
+from roadedits.llm import bpe, langmix, neardup, quality
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +25,14 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.token_digests(table(spark, folder, "documents"), ranks)
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language mixture of each document, learned without the quarter of the documents that tests it."""
+    documents = table(spark, folder, "documents")
+    learned = langmix.learn(documents.where(~quality.held_out(4, 2)))
+    return langmix.predict(documents, learned).select(
+        "doc_id", F.coalesce(quality.held_out(4, 2), F.lit(False)).alias("held_out"), "lang_pred", "score", "mixture")
+
+
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.Model:
     """The quality classifier, trained without the fifth of the documents that tests it."""
     marks = labels.where(~quality.held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
