@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadedits.llm import bpe, langmix, neardup, quality
+from roadedits.llm import bpe, langmix, neardup, quality, rules
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     scores = quality.score(documents, quality_model(documents, table(spark, folder, "labels")))
     return scores.select("doc_id", F.coalesce(quality.held_out(5, 0), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass quality rules whose limits follow from their language and source."""
+    return rules.judge(table(spark, folder, "documents"))
