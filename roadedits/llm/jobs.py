@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadedits.llm import bpe, langmix, neardup, quality, rules
+from roadedits.llm import bpe, contamination, langmix, neardup, quality, rules
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass quality rules whose limits follow from their language and source."""
     return rules.judge(table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document are passages of the benchmark."""
+    return contamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
