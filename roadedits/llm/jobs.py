@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadedits.llm import bpe, contamination, langmix, neardup, quality, rules
+from roadedits.llm import bpe, contamination, langmix, neardup, quality, rules, secrets
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document are passages of the benchmark."""
     return contamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has secrets."""
+    return secrets.find_secrets(table(spark, folder, "documents"))
