@@ -138,6 +138,19 @@ def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFr
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
+def keep_good(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``threshold``."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in blocks(batch["text"], BLOCK):
+                found = sent.value.probabilities(*features(data, offsets), last - first)[:, 1]
+                yield batch.slice(first, last - first).filter(pa.array(found >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(modulus: int, remainder: int):
     """Whether a document is kept from training, by the checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder

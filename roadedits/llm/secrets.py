@@ -71,6 +71,19 @@ def linked(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     return weak.join(strong, ["doc", "cell"]).where(near).select("doc", "kind", "start", "end").distinct()
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``doc``, which tells apart rows that share a doc_id but not their text."""
+    return docs.withColumn("doc", F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
+def secret_spans(keyed: DataFrame) -> DataFrame:
+    """All spans to report (doc, spans) of texts that have any, ordered by start, then kind."""
+    found = written(spans(keyed.select("doc", "text")), "spans")
+    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    return found.where(F.col("kind").isin([kind for kind, *_ in STRONG])).union(linked(found)).groupBy("doc").agg(
+        F.array_sort(F.collect_set(F.struct("start", rank.alias("rank"), "kind", "end"))).alias("spans"))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """List the secrets of every document.
 
@@ -80,17 +93,28 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     commas.  NULL and empty texts have none.  Every row gives a row; those that
     share a doc_id but not their text are searched apart.
     """
-    keyed = docs.select("doc_id", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc"), "text")
-    found = written(spans(keyed), "spans")
-    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    listed = found.where(F.col("kind").isin([kind for kind, *_ in STRONG])).union(linked(found)).groupBy("doc").agg(
-        F.array_sort(F.collect_set(F.struct("start", rank.alias("rank"), "kind", "end"))).alias("spans"))
+    keyed = _keyed(docs.select("doc_id", "text"))
 
     def joined(spans_of: str):
         return F.array_join(F.transform(spans_of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    strong = f"filter(spans, s -> s.rank <= {len(STRONG)})"
-    whole = keyed.select("doc_id", "doc").join(listed, "doc", "left").withColumn("spans", F.expr(
-        "coalesce(spans, array())")).withColumn("strong", F.expr(strong))
+    whole = (keyed.select("doc_id", "doc").join(secret_spans(keyed), "doc", "left")
+             .withColumn("spans", F.expr("coalesce(spans, array())"))
+             .withColumn("strong", F.expr(f"filter(spans, s -> s.rank <= {len(STRONG)})")))
     counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind, *_ in STRONG]
     return whole.select("doc_id", *counts, F.sha2(joined("strong"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def redact(docs: DataFrame, instead: str = "[SECRET]") -> DataFrame:
+    """Put ``instead`` in place of every secret in the column text; rows and columns stay as they are otherwise.
+
+    Spans that overlap are replaced as one.
+    """
+    found = secret_spans(_keyed(docs.select("doc_id", "text"))).select(
+        F.col("doc.doc_id").alias("_id"), F.col("doc.text").alias("_hash"), F.col("spans").alias("_spans"))
+    cut = F.expr(f"""aggregate(_spans, named_struct('at', 0L, 'out', ''), (a, s) -> named_struct(
+        'at', greatest(a.at, s.end),
+        'out', if(s.start < a.at, a.out, a.out || substring(text, int(a.at + 1), int(s.start - a.at)) || '{instead}')),
+        a -> a.out || substring(text, int(a.at + 1)))""")
+    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)).select(docs.columns))
