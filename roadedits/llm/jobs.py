@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadedits.llm import bpe, contamination, langmix, neardup, quality, rules, secrets
+from roadedits.llm import bpe, contamination, langmix, neardup, quality, repeats, rules, secrets
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document has secrets."""
     return secrets.find_secrets(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of each document that an earlier one has too."""
+    return repeats.repeated_passages(table(spark, folder, "documents"))
