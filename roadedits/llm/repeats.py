@@ -1,6 +1,6 @@
 """Passages that repeat across documents: the earliest one stays, the others are cut out.
 
-A unit starts with a sentence or line and takes whole sentences until it has 20
+A unit starts with a clause or line and takes whole clauses until it has 20
 words, so the same passage gives the same units wherever it was pasted in.
 Digests of the normalised units are grouped over all documents.
 """
@@ -18,15 +18,15 @@ from pyspark.sql.window import Window
 from roadedits.llm.storage import written
 from roadedits.llm.textblocks import BASE, WORD_BYTES, blocks, byte_class, lower_ascii, mix, runs, span_hashes
 
-# Characters that end a sentence or line.
-ENDS = byte_class(b"\n.!?")
+# Characters that end a clause or line.
+ENDS = byte_class(b"\n.!?,;:")
 LEAST_WORDS = 20
 
 
 def units(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end, text number and digest (two 64-bit values) of every unit.
 
-    A text's last sentences, if they have too few words, are the end of the
+    A text's last clauses, if they have too few words, are the end of the
     units before them and start none.
     """
     starts, ends, owner = runs(data, offsets, WORD_BYTES)
@@ -35,9 +35,9 @@ def units(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray
     closed = np.concatenate([[0], np.cumsum(ENDS[data])])
     new = np.ones(len(starts) + 1, bool)
     new[1:-1] = (owner[1:] != owner[:-1]) | (closed[starts[1:]] != closed[ends[:-1]])
-    sentence = np.flatnonzero(new)  # first word of each sentence, and the number of words
-    first = sentence[:-1]
-    after = sentence[np.minimum(np.searchsorted(sentence, first + least), len(sentence) - 1)]
+    clause = np.flatnonzero(new)  # first word of each clause, and the number of words
+    first = clause[:-1]
+    after = clause[np.minimum(np.searchsorted(clause, first + least), len(clause) - 1)]
     whole = (after >= first + least) & (owner[first] == owner[after - 1])
     first, after = first[whole], after[whole]
     # words weighed by their place; dividing by the place of the first word makes the sum the same anywhere
@@ -75,8 +75,9 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     every = written(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
                     .mapInArrow(run, "doc_id bigint, at bigint, until bigint, d1 bigint, d2 bigint"), "units")
-    first = (every.groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("d1", "d2", "first"))
+    # written, so that the join deals out its rows anew and can split the digest of a very common passage
+    first = written(every.groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("d1", "d2", "first"), "first")
     found = (every.join(first, ["d1", "d2"]).where("doc_id <> first.doc_id or at <> first.at")
              .select("doc_id", "at", "until", F.col("first.doc_id").alias("first_id")))
     order = Window.partitionBy("doc_id").orderBy("at", "until")
