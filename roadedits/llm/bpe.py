@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # Splits text into the pieces that are encoded one by one; published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that a Python worker remembers, in each of two stores; a full one replaces the older one.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 # Texts handed back to Spark at once.
 ROWS = 256
 
@@ -43,7 +43,9 @@ class Encoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.pieces = regex.compile(pattern).findall
-        self._parts: dict[bytes, tuple[bytes, bytes] | None] = {}
+        # the two tokens whose merge makes each token; entries that merging can't reach are left out
+        made = {token: self._merged(token) for token in ranks}
+        self._parts = {token: parts for token, parts in made.items() if len(parts) == min(2, len(token))}
         self._fits: dict[tuple[bytes, bytes], bool] = {}
         self._known: dict[str, bytes] = {}
         self._known_before: dict[str, bytes] = {}
@@ -58,28 +60,18 @@ class Encoder:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def parts(self, token: bytes) -> tuple[bytes, bytes] | None:
-        """The two tokens whose merge makes ``token``; None for a byte or an entry that merging can't reach."""
-        if token not in self._parts:
-            found = self._merged(token) if len(token) > 1 else []
-            self._parts[token] = tuple(found) if len(found) == 2 else None
-        return self._parts[token]
-
     def fits(self, left: bytes, right: bytes) -> bool:
-        """Whether merging by rank leaves these two tokens side by side.
-
-        They stay apart unless some pair along their common border would merge
-        before the border tokens themselves are made.  The tokens are taken
-        apart from the border, the later merge first.
-        """
-        key = (left, right)
-        if key not in self._fits:
-            if len(self._fits) > REMEMBERED:
-                self._fits.clear()
-            self._fits[key] = self._apart(left, right)
-        return self._fits[key]
+        """Whether merging by rank leaves these two tokens side by side."""
+        if len(self._fits) > REMEMBERED:
+            self._fits.clear()
+        self._fits[left, right] = apart = self._apart(left, right)
+        return apart
 
     def _apart(self, left: bytes, right: bytes) -> bool:
+        """They stay apart unless a pair along their common border merges before the border tokens are made.
+
+        The tokens are taken apart from the border, the later merge first.
+        """
         rank, never = self.ranks, 1 << 60
         # the merges that end the life of the present border tokens, as seen from the pair on top
         left_ends = right_ends = never
@@ -93,22 +85,24 @@ class Encoder:
             if left_made < 0 and right_made < 0:
                 return True
             if left_made > right_made:
-                left_ends, left = left_made, self.parts(left)[1]
+                left_ends, left = left_made, self._parts[left][1]
             else:
-                right_ends, right = right_made, self.parts(right)[0]
-
-    def reachable(self, token: bytes) -> bool:
-        return len(token) == 1 or self.parts(token) is not None
+                right_ends, right = right_made, self._parts[right][0]
 
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
         """Complete the table of last tokens for ``data``; ``last`` has those of its first prefixes."""
-        ranks = self.ranks
+        usable, known, longest = self._parts, self._fits, self.longest
         for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - longest if end > longest else 0, end):
                 token = data[start:end]
-                if token in ranks and self.reachable(token) and (not start or self.fits(last[start - 1], token)):
-                    last.append(token)
-                    break
+                if token in usable:
+                    if not start:
+                        break
+                    left = last[start - 1]
+                    apart = known.get((left, token))
+                    if self.fits(left, token) if apart is None else apart:
+                        break
+            last.append(token)
         return last
 
     def edit(self, data: bytes, last: list[bytes], start: int, end: int, new: bytes) -> tuple[bytes, list[bytes]]:
