@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
 # A bucket of at most so many different texts is compared pair by pair where pivots leave it open.
 SMALL_BUCKET = 32
+# Bands by which a larger bucket is split.
+FOLLOWING = 4
 # Arrivals drawn at once; it has no influence on the result.
 DRAWS = 1 << 16
 
@@ -130,21 +132,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .where(common >= F.lit(similarity) * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """The rows (key, ...) of buckets with more than one text."""
+    # written, so that the join deals out its rows anew and can split a bucket that very many texts share
+    several = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared")
+    return keys.join(several, "key")
+
+
 def _pivot_pairs(keys: DataFrame) -> DataFrame:
     """Pair every text with one pivot of each of its buckets: the text with most copies, then the smallest id."""
-    pivots = (keys.groupBy("key").agg(F.max(F.struct("copies", (-F.col("doc_id")).alias("id"))).alias("p"),
-                                      F.count("*").alias("n")).where("n > 1")
+    pivots = (keys.groupBy("key").agg(F.max(F.struct("copies", (-F.col("doc_id")).alias("id"))).alias("p"))
               .select("key", (-F.col("p.id")).alias("pivot")))
     return (keys.join(pivots, "key").where("doc_id <> pivot")
             .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
 
 
-def _open_pairs(keys: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_pairs(keys: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs left to compare in buckets whose texts are still in several classes.
 
     Texts of a small bucket are paired with each other where their classes
-    differ.  A large bucket is split by each further band that its texts agree
-    in; there, small parts are paired and larger parts get a pivot of their own.
+    differ.  A large bucket is split by each of the bands that follow; there,
+    small parts are paired and larger parts get a pivot of their own.
     """
     def still_open(rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
@@ -155,14 +163,13 @@ def _open_pairs(keys: DataFrame, roots: DataFrame) -> DataFrame:
         other = rows.select("key", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
         return rows.join(other, "key").where("root < other_root").select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
 
-    shared = keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key")
-    rooted = (shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = (keys.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("root", F.coalesce("root", "doc_id")))
     coarse = written(still_open(rooted), "buckets")
-    fine = still_open(coarse.where(F.col("n") > SMALL_BUCKET).drop("n")
-                      .withColumn("other", F.explode("bands")).where("other <> key")
-                      .withColumn("key", F.xxhash64(F.least("key", "other"), F.greatest("key", "other"))).drop("other"))
-    fine = written(fine.select("key", "doc_id", "copies", "root", "n"), "buckets")
+    following = F.expr(f"transform(sequence(1, {FOLLOWING}), k -> xxhash64(key, bands[(band + k) % {BANDS}]))")
+    parts = (coarse.where(F.col("n") > SMALL_BUCKET).drop("n").join(texts.select("doc_id", "bands"), "doc_id")
+             .select("doc_id", "copies", "root", F.explode(following).alias("key")))
+    fine = written(still_open(parts), "buckets")
     return pairs(coarse).union(pairs(fine)).union(_pivot_pairs(fine.where(F.col("n") > SMALL_BUCKET))).distinct()
 
 
@@ -182,14 +189,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
               .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     texts = sketches.join(copies.withColumnRenamed("first", "doc_id"), ["digest", "doc_id"])
     texts = written(texts.dropDuplicates(["digest"]).select("doc_id", "copies", "bands"), "texts")
-    keys = texts.withColumn("key", F.explode("bands"))
+    keys = written(_shared(texts.select("doc_id", "copies", F.posexplode("bands").alias("band", "key"))), "buckets")
 
-    stars = written(_pivot_pairs(keys.drop("bands")), "pairs")
+    stars = written(_pivot_pairs(keys), "pairs")
     wanted = stars.select("a").union(stars.select("b")).distinct().withColumnRenamed("a", "doc_id")
     sets = written(docs.join(wanted, "doc_id", "left_semi")
                    .mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>"), "shingles")
     links = written(_verified(stars, sets, similarity), "links")
-    more = written(_verified(_open_pairs(keys, components(links)), sets, similarity), "links")
+    more = written(_verified(_open_pairs(keys, texts, components(links)), sets, similarity), "links")
     roots = components(links.union(more))
 
     first = (sketches.select("doc_id", "digest").join(copies.select("digest", "first"), "digest", "left")
