@@ -193,7 +193,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     stars = written(_pivot_pairs(keys), "pairs")
     wanted = stars.select("a").union(stars.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    sets = written(docs.join(wanted, "doc_id", "left_semi")
+    # always by shuffle: the candidates grow with the documents
+    sets = written(docs.join(wanted.hint("merge"), "doc_id", "left_semi")
                    .mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>"), "shingles")
     links = written(_verified(stars, sets, similarity), "links")
     more = written(_verified(_open_pairs(keys, texts, components(links)), sets, similarity), "links")
