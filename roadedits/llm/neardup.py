@@ -30,7 +30,7 @@ BANDS, ROWS = 32, 6
 # A bucket of at most so many different texts is compared pair by pair where pivots leave it open.
 SMALL_BUCKET = 32
 # Bands by which a larger bucket is split.
-FOLLOWING = 4
+FOLLOWING = 3
 # Arrivals drawn at once; it has no influence on the result.
 DRAWS = 1 << 16
 
