@@ -26,6 +26,8 @@ BLOCK = 1 << 18
 AGAIN = np.uint64(1)
 # Labelled documents that training takes at most, by the smallest hash of their ids.
 TRAINING_ROWS = 6000
+# Documents that training looks at in all, again and again in random order.
+STEPS = 25_000
 THRESHOLD = 0.3
 
 
@@ -72,8 +74,8 @@ class Model:
         return logits / logits.sum(1, keepdims=True)
 
 
-def train(texts: pa.Array, labels: np.ndarray, classes: int = 2, size: int = 16, epochs: int = 5, rate: float = 0.2,
-          seed: int = 1) -> Model:
+def train(texts: pa.Array, labels: np.ndarray, classes: int = 2, size: int = 16, steps: int = STEPS,
+          rate: float = 0.2, seed: int = 1) -> Model:
     """Learn vectors and softmax layer from texts with labels 0 .. classes - 1.
 
     The bias starts at the log share of each class, which also is what decides
@@ -91,8 +93,8 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int = 2, size: int = 16,
     layer = np.zeros((size, classes), np.float32)
     share = np.bincount(labels, minlength=classes) + 1.0
     bias = np.log(share / share.sum())
-    steps, done = epochs * len(documents), 0
-    for _ in range(epochs):
+    done = 0
+    while done < steps and documents:
         for i in random.permutation(len(documents)):
             entry, share_in = documents[i]
             if len(entry):
@@ -101,7 +103,7 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int = 2, size: int = 16,
                 error = np.exp(logit - logit.max())
                 error /= error.sum()
                 error[labels[i]] -= 1
-                error = (error * rate * (1 - done / steps)).astype(np.float32)
+                error = (error * rate * max(0.0, 1 - done / steps)).astype(np.float32)
                 back = layer @ error
                 layer -= np.outer(hidden, error)
                 # the step of a mean is spread over its features; scaled back up so that rare ones learn too
