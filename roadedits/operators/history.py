@@ -71,6 +71,25 @@ def append_promoted(spark, hist: DataFrame, calc_path: str, late: str = "drop")
     return count
 
 
+def promotion_misses(hist: DataFrame) -> DataFrame:
+    """Versions that a strict high-water-mark promotion leaves out, counted per file and editor.
+
+    Promotion after every file copies only rows newer than all rows copied
+    before, so a row is missed if a file with a smaller number holds an equal
+    or newer time.  The running maximum goes over one row per file, first
+    within each thousand of files, then over the thousands.
+    """
+    newest = hist.groupBy("file_seq").agg(F.max("ts").alias("newest")).withColumn("part", F.floor(F.col("file_seq") / 1000))
+    before = (Window.unboundedPreceding, -1)
+    parts = (newest.groupBy("part").agg(F.max("newest").alias("whole"))
+             .withColumn("ahead", F.max("whole").over(Window.orderBy("part").rowsBetween(*before))).drop("whole"))
+    marks = (newest.join(parts, "part").withColumn("mark", F.greatest(
+        "ahead", F.max("newest").over(Window.partitionBy("part").orderBy("file_seq").rowsBetween(*before))))
+        .select("file_seq", "mark"))
+    return (hist.select("file_seq", "osm_user", "ts").join(marks, "file_seq").filter(F.col("ts") <= F.col("mark"))
+            .groupBy("file_seq", "osm_user").agg(F.count(F.lit(1)).alias("missed")))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 # The deduplicated history: the row of each key with the smallest file_seq.
 HIST_SQL_CTE = """
@@ -86,3 +105,10 @@ HISTORY_DEDUPE_SQL = f"""
 WITH {HIST_SQL_CTE}
 SELECT id, version, n_name, mode, ts, uid, osm_user, changeset, lat, lon, tags, nodes, members, file_seq FROM hist
 """
+
+PROMOTION_MISSES_SQL = f"""
+WITH {HIST_SQL_CTE},
+marks AS (SELECT file_seq, max(max(ts)) OVER (ORDER BY file_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+          FROM hist GROUP BY file_seq)
+SELECT file_seq, osm_user, count(*) AS missed FROM hist JOIN marks USING (file_seq) WHERE ts <= mark GROUP BY ALL
+"""

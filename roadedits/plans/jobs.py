@@ -8,7 +8,9 @@ one plan with its default parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadedits.functions.tags import has_watched_tag
 from roadedits.operators import changes, history, ledger, points, spatial
 from roadedits.plans import refresh, reports, roads
 from roadedits.sources.osc import parse_osc
@@ -35,6 +37,15 @@ def _hist_points(t: Tables) -> DataFrame:
     return points.hist_points(stored(_hist(t), "hist"), t.node_dump)
 
 
+def _watched_points(t: Tables, since=None) -> DataFrame:
+    """Placed versions that can count in a change report: only those are placed, by the whole history."""
+    hist = stored(_hist(t), "hist")
+    rows = hist.filter(has_watched_tag())
+    if since is not None:
+        rows = rows.filter(F.col("ts") >= reports.wall_clock(since))
+    return points.hist_points(hist, t.node_dump, targets=rows)
+
+
 # ------------------------------------------------------------- history
 
 def history_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +56,10 @@ def last_edit(spark: SparkSession, folder: str) -> DataFrame:
     return history.last_edit(Tables(spark, folder).edit_history)
 
 
+def promotion_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return history.promotion_misses(_hist(Tables(spark, folder)))
+
+
 def tag_columns(spark: SparkSession, folder: str) -> DataFrame:
     return changes.tag_columns(_hist(Tables(spark, folder)))
 
@@ -139,35 +154,35 @@ def town_extents_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def edit_flags(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.edit_flags(_hist_points(t), t.area_polygons, split=_split(t))
+    return reports.edit_flags(_watched_points(t, reports.CONTEST_START), t.area_polygons, split=_split(t))
 
 
 def report_users(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    flags = reports.edit_flags(_hist_points(t), t.area_polygons, split=_split(t))
+    flags = reports.edit_flags(_watched_points(t, reports.CONTEST_START), t.area_polygons, split=_split(t))
     return reports.report_users(flags, t.participants)
 
 
 def report_user_days(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    flags = reports.touching_flags(_hist_points(t), t.area_polygons, split=_split(t))
+    flags = reports.touching_flags(_watched_points(t), t.area_polygons, split=_split(t))
     return reports.report_user_days(flags, t.participants)
 
 
 def report_days(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.report_days(reports.touching_flags(_hist_points(t), t.area_polygons, split=_split(t)))
+    return reports.report_days(reports.touching_flags(_watched_points(t), t.area_polygons, split=_split(t)))
 
 
 def report_town_days(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    flags = reports.touching_flags(_hist_points(t), t.area_polygons, keep_points=True, split=_split(t))
+    flags = reports.touching_flags(_watched_points(t), t.area_polygons, keep_points=True, split=_split(t))
     return reports.report_town_days(flags, t.area_polygons, t.participants)
 
 
 def report_big_town_days(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    flags = reports.touching_flags(_hist_points(t), t.area_polygons, keep_points=True, split=_split(t))
+    flags = reports.touching_flags(_watched_points(t), t.area_polygons, keep_points=True, split=_split(t))
     return reports.report_big_town_days(flags, t.area_polygons)
 
 

@@ -79,7 +79,7 @@ def flag_table(calc: DataFrame, polygons: DataFrame, since=reports.CONTEST_START
     idx, grid = country_columns(rows)
     rows = (rows.filter(geo.points_intersect("points", idx, grid))
             .withColumn("contest", geo.points_within("points", idx, grid)
-                        & (F.lit(True) if since is None else (F.col("ts") >= F.lit(since))))
+                        & (F.lit(True) if since is None else (F.col("ts") >= reports.wall_clock(since))))
             .drop("country_idx", "country_grid"))
     rows = previous_values(rows, ["id"], ["version", "n_name"], list(VALUE_COLUMNS), mark=F.col("contest"),
                            split=split)

@@ -31,6 +31,11 @@ BIG_TOWN_AREA = 34434850.9309865
 DAY_FORMAT = "dd.MM"
 
 
+def wall_clock(time: dt.datetime) -> F.Column:
+    """A zone-less timestamp; a plain datetime literal would shift with the time zone of the driver's machine."""
+    return F.lit(str(time)).cast("timestamp_ntz")
+
+
 def participant_names(participants: DataFrame, list_name: str) -> DataFrame:
     """Distinct names of one editor list, matched as exact text."""
     return participants.filter(F.col("list_name") == list_name).select("osm_user").distinct()
@@ -54,7 +59,7 @@ def edit_flags(hist_pts: DataFrame, polygons: DataFrame, since=CONTEST_START, sp
     """Row-level flags of watched edits within the country since ``since``."""
     rows = watched_rows(hist_pts)
     if since is not None:
-        rows = rows.filter(F.col("ts") >= F.lit(since))
+        rows = rows.filter(F.col("ts") >= wall_clock(since))
     rows = country_filter(rows, polygons, "within")
     return flag_changes(rows, split=split).select(*FLAG_OUTPUT)
 
@@ -116,7 +121,7 @@ def report_tag_users(hist: DataFrame, participants: DataFrame, key: str = "maxsp
     """Versions carrying ``key`` per listed editor since ``since``; no area filter."""
     rows = hist.filter(F.map_contains_key("tags", F.lit(key)))
     if since is not None:
-        rows = rows.filter(F.col("ts") >= F.lit(since))
+        rows = rows.filter(F.col("ts") >= wall_clock(since))
     rows = only_participants(rows, participants, list_name)
     return rows.groupBy("osm_user").agg(F.count(F.lit(1)).alias("n"))
 
@@ -134,9 +139,14 @@ def way_lines(hist_pts: DataFrame, polygons: DataFrame, n: int = 100) -> DataFra
 
 
 def edit_towns(hist_pts: DataFrame, polygons: DataFrame, cell: float | None = None) -> DataFrame:
-    """Every (version, town area) pair where a point of the version lies in the area."""
+    """Every (version, town area) pair where a point of the version lies in the area.
+
+    An area whose rows have different names goes by the first in sort order.
+    """
     rows = hist_pts.filter(F.col("points").isNotNull())
-    return points_in_towns(rows, ["n_name", "id", "version"], town_areas(polygons), cell)
+    keys = ["n_name", "id", "version"]
+    found = points_in_towns(rows, keys, town_areas(polygons), cell)
+    return found.groupBy(*keys, "town_id").agg(F.min("town").alias("town"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -258,7 +268,8 @@ cand AS (SELECT h.*, b.tid FROM hpts h JOIN tbox b
 tcls AS (SELECT h.n_name, h.id, h.version, h.p, e.tid, e.town, e.pid,
            bool_or({_ON_EDGE_SQL}) AS on_edge, sum({_CROSS_SQL}) AS crossings
          FROM cand h JOIN t_edge e ON e.tid = h.tid GROUP BY ALL)
-SELECT DISTINCT n_name, id, version, tid AS town_id, town FROM tcls WHERE on_edge OR crossings % 2 = 1"""
+SELECT n_name, id, version, tid AS town_id, min(town) AS town FROM tcls WHERE on_edge OR crossings % 2 = 1
+GROUP BY n_name, id, version, tid"""
 
 
 def editor_names(hist: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ CASES = {
     "town_extent": (jobs.town_extent, roads.TOWN_EXTENT_SQL),
     "roads_in_box": (jobs.roads_in_box, roads.ROADS_IN_BOX_SQL),
     "value_dict": (jobs.value_dict, roads.VALUE_DICT_SQL),
+    "promotion_misses": (jobs.promotion_misses, history.PROMOTION_MISSES_SQL),
     "last_edit": (jobs.last_edit, history.LAST_EDIT_SQL),
     "tag_columns": (jobs.tag_columns, changes.TAG_COLUMNS_SQL),
     "change_flags": (jobs.change_flags, changes.CHANGE_FLAGS_SQL),
