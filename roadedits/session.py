@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -27,6 +29,9 @@ CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    # the state of streams goes to disk, as it holds every version key seen
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -52,12 +57,16 @@ def build_session(master: str | None = None, app_name: str = "roadedits",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress write below it.  The
-    setting must come from the cluster; nothing machine-local is invented.
+    Jobs that cut lineage or keep streaming progress write below it.  On a
+    cluster the setting must be there.  A local session without it, as in
+    tests, gets a temporary folder for as long as it lasts.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadedits-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

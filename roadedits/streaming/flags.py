@@ -39,7 +39,8 @@ def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     else:
         last, values = None, [None] * len(VALUE_COLUMNS)
     out = []
-    for pdf in batches:
+    # an element's rows may come in several chunks; their order counts as a whole
+    for pdf in [pd.concat(list(batches))]:
         pdf = pdf.sort_values(["file_seq", "version", "n_name"], kind="stable")
         for row in pdf.itertuples(index=False):
             order = (int(row.version), row.n_name)
