@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # Splits text into the pieces that are encoded one by one; published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that a Python worker remembers, in each of two stores; a full one replaces the older one.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 # Texts handed back to Spark at once.
 ROWS = 256
 
