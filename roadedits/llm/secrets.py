@@ -108,13 +108,19 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, instead: str = "[SECRET]") -> DataFrame:
     """Put ``instead`` in place of every secret in the column text; rows and columns stay as they are otherwise.
 
-    Spans that overlap are replaced as one.
+    Spans that overlap are replaced as one.  Only texts with a strong match can
+    have any, so the others, nearly all, are passed on without a shuffle.
     """
-    found = secret_spans(_keyed(docs.select("doc_id", "text"))).select(
+    some = F.lit(False)
+    for _, pattern, _, _ in STRONG:
+        some |= F.coalesce(F.col("text").rlike(pattern), F.lit(False))
+    suspects = docs.where(some)
+    found = secret_spans(_keyed(suspects.select("doc_id", "text"))).select(
         F.col("doc.doc_id").alias("_id"), F.col("doc.text").alias("_hash"), F.col("spans").alias("_spans"))
     cut = F.expr(f"""aggregate(_spans, named_struct('at', 0L, 'out', ''), (a, s) -> named_struct(
         'at', greatest(a.at, s.end),
         'out', if(s.start < a.at, a.out, a.out || substring(text, int(a.at + 1), int(s.start - a.at)) || '{instead}')),
         a -> a.out || substring(text, int(a.at + 1)))""")
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)).select(docs.columns))
+    clean = (suspects.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+             .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)).select(docs.columns))
+    return docs.where(~some).union(clean)
