@@ -4,14 +4,14 @@ Nodes carry their own coordinates.  A way version is placed by the
 positions of the nodes it references, taken from node versions edited at or
 after the way edit (the newest such version), else from the planet node
 dump.  A relation version is placed by its node members (resolved the same
-way) and by the points of its way members.  Each step is an equi join on
-the referenced id with a time condition, followed by a grouped pick: no
-per-row lookups and no correlated subqueries.
+way) and by the points of its way members.  References join a table with one
+row per node, which has only the versions that some edit time can still pick:
+those later than every higher version, so nearly always one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadedits.functions.geo import mercator_point, point_set
@@ -44,27 +44,39 @@ def dump_positions(dump: DataFrame) -> DataFrame:
     return dump.select(F.col("id").alias("did"), mercator_point("lon", "lat").alias("dpt"))
 
 
-def resolve_refs(refs: DataFrame, keys: list[str], hist_pos: DataFrame, dump: DataFrame) -> DataFrame:
-    """Position of each (keys, n) ref at time ``at``: newest node version with ts >= at, else the dump.
+def eligible_versions(rows: DataFrame, key: str, version: str, time: str) -> DataFrame:
+    """The versions that are the highest one at or after some time: those later than every higher version."""
+    higher = Window.partitionBy(key).orderBy(F.desc(version)).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_later", F.max(time).over(higher))
+            .filter(F.col("_later").isNull() | (F.col(time) > F.col("_later"))).drop("_later"))
 
-    ``refs`` holds the key columns, the referenced node id ``n`` (NULL for an
-    element without refs) and the edit time ``at``.  Returns (keys, pt) with
-    one row per (keys, n); pt is NULL for refs found nowhere.
+
+def known_positions(hist: DataFrame, dump: DataFrame) -> DataFrame:
+    """One row per node: ``seen``, its eligible versions with the highest first, and ``dpt``, its dump position."""
+    seen = (eligible_versions(node_positions(hist), "pid", "pver", "pts").groupBy("pid")
+            .agg(F.sort_array(F.collect_list(F.struct("pver", "pts", "pt")), asc=False).alias("seen")))
+    return (seen.join(dump_positions(dump), F.col("pid") == F.col("did"), "full_outer")
+            .select(F.coalesce("pid", "did").alias("n"), "seen", "dpt"))
+
+
+def resolve_refs(refs: DataFrame, keys: list[str], positions: DataFrame) -> DataFrame:
+    """(keys, pt) of each (keys, n) ref at time ``at``: newest node version with ts >= at, else the dump.
+
+    ``positions`` comes from :func:`known_positions`; refs found nowhere give no row.
     """
-    matched = refs.join(hist_pos, (F.col("n") == F.col("pid")) & (F.col("pts") >= F.col("at")), "left")
-    # x and y picked apart (same newest version) keep the aggregate buffer fixed-width: a hash aggregate
-    newest = (matched.groupBy(*keys, "n")
-              .agg(F.max_by("pt.x", "pver").alias("hx"), F.max_by("pt.y", "pver").alias("hy"))
-              .withColumn("hpt", F.when(F.col("hx").isNotNull(), F.struct(F.col("hx").alias("x"),
-                                                                           F.col("hy").alias("y")))))
-    placed = newest.join(dump_positions(dump), F.col("n") == F.col("did"), "left")
-    return placed.select(*keys, F.coalesce("hpt", "dpt").alias("pt"))
+    newest = F.get(F.filter("seen", lambda v: v["pts"] >= F.col("at")), F.lit(0))
+    return refs.join(positions, "n").select(*keys, F.coalesce(newest["pt"], "dpt").alias("pt"))
 
 
-def _way_refs(hist: DataFrame) -> DataFrame:
-    ways = hist.filter(F.col("n_name") == "way")
+def _way_refs(ways: DataFrame) -> DataFrame:
     return ways.select(F.col("id").alias("wid"), F.col("version").alias("wver"), F.col("ts").alias("at"),
-                       F.explode_outer(F.array_distinct("nodes")).alias("n"))
+                       F.explode(F.array_distinct("nodes")).alias("n"))
+
+
+def _without_points(rows: DataFrame, id_name: str, version_name: str) -> DataFrame:
+    """A row without a point for each version, which keeps versions that nothing places."""
+    return rows.select(F.col("id").alias(id_name), F.col("version").alias(version_name),
+                       F.lit(None).cast("struct<x:double,y:double>").alias("pt"))
 
 
 def way_points(hist: DataFrame, dump: DataFrame, targets: DataFrame | None = None) -> DataFrame:
@@ -73,8 +85,9 @@ def way_points(hist: DataFrame, dump: DataFrame, targets: DataFrame | None = Non
     ``targets`` restricts the ways placed (default: every way of ``hist``);
     node positions always come from the whole of ``hist``.
     """
-    pts = resolve_refs(_way_refs(hist if targets is None else targets), ["wid", "wver"], node_positions(hist), dump)
-    return (pts.groupBy("wid", "wver")
+    ways = (hist if targets is None else targets).filter(F.col("n_name") == "way")
+    pts = resolve_refs(_way_refs(ways), ["wid", "wver"], known_positions(hist, dump))
+    return (pts.unionByName(_without_points(ways, "wid", "wver")).groupBy("wid", "wver")
             .agg(point_set(F.collect_list("pt")).alias("points"))
             .select(F.col("wid").alias("id"), F.col("wver").alias("version"), "points"))
 
@@ -86,7 +99,8 @@ def way_points_literal(hist: DataFrame, dump: DataFrame) -> DataFrame:
     matches sharing a version number collapse to the point of the row with
     the greatest (id, n_name).  Refs with no match fall back to the dump.
     """
-    refs = _way_refs(hist)
+    ways = hist.filter(F.col("n_name") == "way")
+    refs = _way_refs(ways)
     pos = node_positions(hist, any_kind=True)
     joined = refs.join(pos, (F.col("n") == F.col("pid")) & (F.col("pts") >= F.col("at")), "left")
     by_version = (joined.filter(F.col("pver").isNotNull())
@@ -96,7 +110,7 @@ def way_points_literal(hist: DataFrame, dump: DataFrame) -> DataFrame:
     unmatched = (joined.filter(F.col("pver").isNull())
                  .join(dump_positions(dump), F.col("n") == F.col("did"), "left")
                  .select("wid", "wver", F.col("dpt").alias("pt")))
-    return (by_version.unionByName(unmatched)
+    return (by_version.unionByName(unmatched).unionByName(_without_points(ways, "wid", "wver"))
             .groupBy("wid", "wver")
             .agg(point_set(F.collect_list("pt")).alias("points"))
             .select(F.col("wid").alias("id"), F.col("wver").alias("version"), "points"))
@@ -115,12 +129,13 @@ def relation_points(hist: DataFrame, dump: DataFrame, ways: DataFrame | None = N
                           F.explode(F.array_distinct("members")).alias("m"))
     node_refs = (members.filter(F.col("m.type") == "node")
                  .select("rid", "rver", "at", F.col("m.ref").alias("n")))
-    node_pts = resolve_refs(node_refs, ["rid", "rver"], node_positions(hist), dump)
+    node_pts = resolve_refs(node_refs, ["rid", "rver"], known_positions(hist, dump))
 
+    way_versions = eligible_versions(hist.filter(F.col("n_name") == "way"), "id", "version", "ts")
     if ways is None:
         named = members.filter(F.col("m.type") == "way").select(F.col("m.ref").alias("id")).distinct()
-        ways = way_points(hist, dump, hist.filter(F.col("n_name") == "way").join(named, "id", "left_semi"))
-    way_rows = (hist.filter(F.col("n_name") == "way")
+        ways = way_points(hist, dump, way_versions.join(named, "id", "left_semi"))
+    way_rows = (way_versions
                 .select(F.col("id").alias("wid"), F.col("version").alias("wver"), F.col("ts").alias("wts"))
                 .join(ways.select(F.col("id").alias("wid"), F.col("version").alias("wver"), "points"),
                       ["wid", "wver"]))
@@ -131,10 +146,7 @@ def relation_points(hist: DataFrame, dump: DataFrame, ways: DataFrame | None = N
                .agg(F.max_by("points", "wver").alias("points"))
                .select("rid", "rver", F.explode("points").alias("pt")))
 
-    # one NULL row per relation keeps relations without placed members
-    empty = rels.select(F.col("id").alias("rid"), F.col("version").alias("rver"),
-                        F.lit(None).cast("struct<x:double,y:double>").alias("pt"))
-    return (node_pts.unionByName(way_pts).unionByName(empty)
+    return (node_pts.unionByName(way_pts).unionByName(_without_points(rels, "rid", "rver"))
             .groupBy("rid", "rver")
             .agg(point_set(F.collect_list("pt")).alias("points"))
             .select(F.col("rid").alias("id"), F.col("rver").alias("version"), "points"))
