@@ -56,15 +56,20 @@ def promote(hist: DataFrame, calc: DataFrame, late: str = "drop") -> DataFrame:
                .withColumn("point_is_set", F.lit(False))
 
 
-def append_promoted(spark, hist: DataFrame, calc_path: str, late: str = "drop") -> int:
+def append_promoted(spark, hist: DataFrame, calc_path: str, late: str = "drop", base: DataFrame | None = None) -> int:
     """Append the promoted rows to the calculation table at ``calc_path``; returns rows added.
 
+    ``base`` has rows that belong to the table but are kept elsewhere.
+
     The table's file listing is fixed when it is read, so the rows are
     computed against the table as it was before the write; a rerun finds
     them present and adds nothing.
     """
     calc = spark.read.parquet(calc_path)
-    new_rows = promote(hist, calc, late=late).select(*calc.columns)
+    known = calc.select(*HISTORY_KEY, "ts")
+    if base is not None:
+        known = known.unionByName(base.select(*known.columns))
+    new_rows = promote(hist, known, late=late).select(*calc.columns)
     count = new_rows.count()
     if count:
         new_rows.write.mode("append").parquet(calc_path)

@@ -15,7 +15,7 @@ from roadedits.operators import changes, history, ledger, points, spatial
 from roadedits.plans import refresh, reports, roads
 from roadedits.sources.osc import parse_osc
 from roadedits.operators.sequence import has_hot_key
-from roadedits.session import stored
+from roadedits.session import stored, written
 from roadedits.sources.tables import Tables
 from roadedits.plans.ingest import new_versions
 
@@ -96,12 +96,13 @@ def relation_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hist_points(spark: SparkSession, folder: str) -> DataFrame:
-    return _hist_points(Tables(spark, folder)).select(*HIST_POINT_COLUMNS)
+    """The calculation table (history with points), written for this session; see write_calc_table to keep it."""
+    return written(_hist_points(Tables(spark, folder)).select(*HIST_POINT_COLUMNS), "calc-table")
 
 
 def write_calc_table(spark: SparkSession, folder: str, out_path: str) -> None:
     """Write the calculation table (history with points) as Parquet."""
-    hist_points(spark, folder).write.mode("overwrite").parquet(out_path)
+    _hist_points(Tables(spark, folder)).select(*HIST_POINT_COLUMNS).write.mode("overwrite").parquet(out_path)
 
 
 def point_kinds(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,8 +297,9 @@ def osc_new_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with every landed file marked read, written as the next ledger table."""
     t = Tables(spark, folder)
-    return ledger.mark_done(t.diff_ledger, t.osc_files.select("file_seq"))
+    return written(ledger.mark_done(t.diff_ledger, t.osc_files.select("file_seq")), "ledger")
 
 
 def pending_sequences(spark: SparkSession, folder: str) -> DataFrame:

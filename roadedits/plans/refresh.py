@@ -1,9 +1,9 @@
 """Nightly refresh: promote new history, place points, rebuild the five change reports.
 
 The run keeps a calculation table (history versions with map points and
-whether their placement is final).  New history rows strictly after the
-table's newest edit are promoted into it, every row not yet final is
-placed, and one flag table is built from it for all five reports:
+whether their placement is final).  History rows that the table lacks are
+placed and appended to it, rows not yet final are placed again, and one flag
+table is built for all five reports:
 
 * every watched version with a point in the country or on its border,
 * the nine "touch" flags, each version against the element's previous
@@ -35,6 +35,7 @@ from roadedits.operators.points import hist_points
 from roadedits.operators.sequence import has_hot_key, previous_values
 from roadedits.operators.spatial import country_columns, with_country
 from roadedits.plans import reports
+from roadedits.schemas import HISTORY_KEY
 from roadedits.session import stored
 
 CALC_COLUMNS = ["n_name", "id", "version", "ts", "osm_user", "mode", "tags", "points", "point_is_set"]
@@ -54,22 +55,17 @@ def read_calc_table(spark: SparkSession, path: str | None) -> DataFrame | None:
         return None
 
 
-def refresh_calc_table(hist: DataFrame, dump: DataFrame, calc: DataFrame | None) -> DataFrame:
-    """The next calculation table: final rows kept, new history promoted, pending rows placed.
+def place_pending(hist: DataFrame, dump: DataFrame, calc: DataFrame | None, late: str = "merge") -> DataFrame:
+    """Place the history rows that the calculation table lacks, and those whose placement isn't final.
 
-    Without a table yet, every hist row is placed.  Otherwise rows strictly
-    newer than the table's newest edit are promoted (late rows stay out, as
-    the promotion rule says) and only rows whose placement is not final
-    (new rows, relations, unplaced nodes) are placed again.
+    Without a table yet, every hist row is placed.  ``late="merge"`` takes
+    every row the table lacks; ``"drop"`` only rows newer than all of its own.
     """
     if calc is None:
         return hist_points(hist, dump, CALC_COLUMNS)
-    calc = calc.select(*CALC_COLUMNS)
-    promoted = promote(hist, calc, late="drop").select("n_name", "id", "version")
-    pending_keys = calc.filter(~F.col("point_is_set")).select("n_name", "id", "version").unionByName(promoted)
-    targets = hist.join(pending_keys, ["n_name", "id", "version"], "left_semi")
-    placed = hist_points(hist, dump, CALC_COLUMNS, targets=targets)
-    return calc.filter(F.col("point_is_set")).unionByName(placed)
+    promoted = promote(hist, calc, late).select(*HISTORY_KEY)
+    pending = calc.filter(~F.col("point_is_set")).select(*HISTORY_KEY).unionByName(promoted)
+    return hist_points(hist, dump, CALC_COLUMNS, targets=hist.join(pending, HISTORY_KEY, "left_semi"))
 
 
 def flag_table(calc: DataFrame, polygons: DataFrame, since=reports.CONTEST_START,
@@ -131,24 +127,28 @@ def combine_reports(parts: dict[str, DataFrame]) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, history: DataFrame, dump: DataFrame, polygons: DataFrame,
                     participants: DataFrame, calc_path: str | None = None,
-                    since=reports.CONTEST_START, split: bool | None = None) -> dict[str, DataFrame]:
+                    since=reports.CONTEST_START, split: bool | None = None, late: str = "merge") -> dict[str, DataFrame]:
     """Run the nightly refresh and return the five reports by name.
 
-    ``history`` is the landed change log, deduplicated once here and
-    stored, since placement reads it in many branches.  With
-    ``calc_path`` the calculation table there is read, refreshed and
-    rewritten (through a stored copy, since a table cannot be overwritten
-    while it is read); without it the table is built from scratch and kept
-    only for this run.  ``split`` (default: decided from the history's id
-    column) cuts very long element sequences over several tasks.
+    ``history`` is the landed change log, deduplicated once here and stored,
+    since placement reads it in many branches.  With ``calc_path`` only rows
+    that the calculation table there lacks (see ``late`` of
+    :func:`place_pending`) are appended to it; nothing in it is rewritten, so
+    a run that breaks off can simply be repeated.  Its rows with
+    ``point_is_set`` false hold the points of the run that added them, and
+    every run places them anew for its reports.  Without ``calc_path`` all
+    rows are placed, for this run only.  ``split`` (default: decided from the
+    history's id column) cuts very long element sequences over several tasks.
     """
     if split is None:
         split = has_hot_key(history.select("id"), ["id"])
     hist = stored(dedupe_history(history), "hist")
-    calc = refresh_calc_table(hist, dump, read_calc_table(spark, calc_path))
-    calc = stored(calc, "calc")
+    known = read_calc_table(spark, calc_path)
+    calc = placed = stored(place_pending(hist, dump, known, late), "placed")
     if calc_path:
-        calc.write.mode("overwrite").parquet(calc_path)
-        calc = spark.read.parquet(calc_path)
+        added = placed if known is None else placed.join(known.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
+        added.select(*CALC_COLUMNS).write.mode("append").parquet(calc_path)
+        final = spark.read.parquet(calc_path).filter("point_is_set").select(*CALC_COLUMNS)
+        calc = final.unionByName(placed.filter(~F.col("point_is_set")))
     flags = stored(flag_table(calc, polygons, since, split), "flags")
     return reports_from_flags(flags, polygons, participants)

@@ -75,20 +75,28 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in a fresh folder below the checkpoint root and read it back.
+
+    The folder is removed when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    df.write.parquet(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once for several readers.
 
     With ``spark.checkpoint.dir`` set, the rows are written as a table in
     that shared folder and read back: the lineage is cut and a lost
-    executor costs only a re-read; the folder is removed when the session's
-    JVM ends.  Without it, they are persisted to memory and disk (lost
-    blocks are recomputed from the lineage).
+    executor costs only a re-read.  Without it, they are persisted to memory
+    and disk (lost blocks are recomputed from the lineage).
     """
     spark = df.sparkSession
     if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        path = scratch_dir(spark, purpose)
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        df.write.parquet(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-        return spark.read.parquet(path)
+        return written(df, purpose)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -128,6 +128,9 @@ def test_promotion_append_is_idempotent(spark, tmp_folder):
     assert history.append_promoted(spark, hist, calc_path) == 3
     assert history.append_promoted(spark, hist, calc_path) == 0
     assert spark.read.parquet(calc_path).count() == 5
+    apart = f"{tmp_folder}/added"  # the rows of the table so far stay where they are
+    start.limit(0).write.parquet(apart)
+    assert [history.append_promoted(spark, hist, apart, late, start) for late in ("drop", "merge")] == [3, 0]
 
 
 def _merc_py(lon, lat):

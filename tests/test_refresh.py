@@ -1,7 +1,5 @@
 """Nightly refresh: the five reports from one flag table equal the reports built one by one."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,32 +23,35 @@ def test_combined_reports_equal_single_reports(spark, data_dir, sf):
 
 def test_split_flag_table_equals_window(spark, data_dir):
     t = Tables(spark, f"{data_dir}/odd")
-    calc = refresh.refresh_calc_table(dedupe_history(t.edit_history), t.node_dump, None)
+    calc = refresh.place_pending(dedupe_history(t.edit_history), t.node_dump, None)
     plain = refresh.flag_table(calc, t.area_polygons, split=False).drop("points")
     split = refresh.flag_table(calc, t.area_polygons, split=True).drop("points")
     assert rows_of(split) == rows_of(plain)
 
 
-def test_incremental_refresh_matches_a_fresh_build(spark, data_dir, tmp_folder):
+@pytest.mark.parametrize("late", ["merge", "drop"])
+def test_incremental_refresh_matches_a_fresh_build(spark, data_dir, tmp_folder, late):
     t = Tables(spark, f"{data_dir}/sf0.01")
-    history = t.edit_history
-    cut = dt.datetime(2021, 10, 1)
+    keys = ["n_name", "id", "version"]
+    # every seventh element lands late: the first run doesn't see it
+    on_time = (F.col("ts") < F.lit("2021-10-01").cast("timestamp_ntz")) & (F.col("id") % 7 != 0)
+    hist = dedupe_history(t.edit_history)
     calc_path = f"{tmp_folder}/calc"
-    early = history.filter(F.col("ts") < F.lit(cut))
-    refresh.nightly_refresh(spark, early, t.node_dump, t.area_polygons, t.participants, calc_path=calc_path)
-    n_early = spark.read.parquet(calc_path).count()
-    later = refresh.nightly_refresh(spark, history, t.node_dump, t.area_polygons, t.participants,
-                                    calc_path=calc_path)
+
+    def run(history):
+        return refresh.nightly_refresh(spark, history, t.node_dump, t.area_polygons, t.participants,
+                                       calc_path=calc_path, late=late)
+
+    run(t.edit_history.filter(on_time))
+    later = run(t.edit_history)
     calc = spark.read.parquet(calc_path)
-    hist = dedupe_history(history)
-    mark = hist.filter(F.col("ts") < F.lit(cut)).agg(F.max("ts")).first()[0]
-    expected_rows = hist.filter((F.col("ts") < F.lit(cut)) | (F.col("ts") > F.lit(mark))).count()
-    assert n_early < calc.count() == expected_rows
-    assert calc.select("n_name", "id", "version").distinct().count() == calc.count()
-    # rows placed in the second run have final points like a fresh placement of the same rows
-    fresh = refresh.refresh_calc_table(hist, t.node_dump, None)
-    keys = ["n_name", "id", "version"]
-    new_rows = calc.filter(F.col("ts") > F.lit(mark)).select(*keys, "points", "point_is_set")
-    want = fresh.join(new_rows.select(*keys), keys, "left_semi").select(*keys, "points", "point_is_set")
-    assert rows_of(new_rows) == rows_of(want)
+    mark = hist.filter(on_time).agg(F.max("ts").alias("mark"))
+    want = hist if late == "merge" else hist.crossJoin(mark).filter(on_time | (F.col("ts") > F.col("mark")))
+    assert rows_of(calc.select(*keys)) == rows_of(want.select(*keys))
+    # rows added in the second run have the points of a fresh build
+    new_rows = calc.join(hist.filter(on_time), keys, "left_anti").select(*keys, "points", "point_is_set")
+    fresh = refresh.place_pending(hist, t.node_dump, None).join(new_rows.select(*keys), keys, "left_semi")
+    assert rows_of(new_rows) == rows_of(fresh.select(*new_rows.columns))
     assert later["report_days"].count() > 0
+    run(t.edit_history)
+    assert spark.read.parquet(calc_path).count() == calc.count()
