@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from roadedits.functions.tags import has_watched_tag
 from roadedits.operators import changes, history, ledger, points, spatial
-from roadedits.plans import refresh, reports, roads
+from roadedits.plans import contributions, refresh, reports, roads
 from roadedits.sources.osc import parse_osc
 from roadedits.operators.sequence import has_hot_key
-from roadedits.session import stored, written
+from roadedits.session import scratch_dir, stored, written
 from roadedits.sources.tables import Tables
-from roadedits.plans.ingest import new_versions
+from roadedits.plans.ingest import new_versions, resume
 
 HIST_POINT_COLUMNS = ["n_name", "id", "version", "ts", "osm_user", "mode", "tags", "points", "point_is_set"]
 
@@ -203,6 +203,20 @@ def editor_names(spark: SparkSession, folder: str) -> DataFrame:
     return reports.editor_names(_hist(Tables(spark, folder)))
 
 
+def changeset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    hist = stored(_hist(t), "hist")
+    placed = points.hist_points(hist, t.node_dump, ["changeset", "osm_user", "ts", "mode", "id", "version"])
+    return contributions.changeset_summary(hist, placed, split=_split(t))
+
+
+def lasting_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the changes that report_users counts still stand."""
+    t = Tables(spark, folder)
+    flags = reports.edit_flags(_watched_points(t, reports.CONTEST_START), t.area_polygons, split=_split(t))
+    return contributions.lasting_changes(_hist(t), flags, t.participants, split=_split(t))
+
+
 def way_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.way_lines(_hist_points(t), t.area_polygons)
@@ -305,3 +319,8 @@ def ledger_update(spark: SparkSession, folder: str) -> DataFrame:
 def pending_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.pending_sequences(Tables(spark, folder).diff_ledger)
 
+
+def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the diff files still open in the ledger; what each of them held and added."""
+    t = Tables(spark, folder)
+    return resume(t.osc_files, t.edit_history, t.diff_ledger, scratch_dir(spark, "history-added"), scratch_dir(spark, "ledger"))

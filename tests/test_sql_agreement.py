@@ -5,7 +5,7 @@ import pytest
 
 from roadedits.operators import changes, history, points
 from roadedits.operators.ledger import pending_sequences
-from roadedits.plans import jobs, reports, roads
+from roadedits.plans import contributions, jobs, reports, roads
 from roadedits.sources.tables import TABLES
 
 from helpers import rows_of, norm
@@ -35,6 +35,8 @@ CASES = {
     "report_town_days": (jobs.report_town_days, reports.REPORT_TOWN_DAYS_SQL),
     "report_big_town_days": (jobs.report_big_town_days, reports.REPORT_BIG_TOWN_DAYS_SQL),
     "report_tag_users": (jobs.report_tag_users, reports.REPORT_TAG_USERS_SQL),
+    "changeset_summary": (jobs.changeset_summary, contributions.CHANGESET_SUMMARY_SQL),
+    "lasting_changes": (jobs.lasting_changes, contributions.LASTING_CHANGES_SQL),
     "way_lines": (jobs.way_lines, reports.WAY_LINES_SQL),
     "editor_names": (jobs.editor_names, reports.EDITOR_NAMES_SQL),
     "edit_towns": (jobs.edit_towns, reports.EDIT_TOWNS_SQL),
