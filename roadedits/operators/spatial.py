@@ -147,13 +147,16 @@ def town_areas(polygons: DataFrame, min_area: float | None = None) -> DataFrame:
     return towns
 
 
+def _area_key():
+    """Tells apart the rows of one area."""
+    return F.xxhash64("osm_id", "name", "way").alias("area")
+
+
 def town_grid(towns: DataFrame, cell: float) -> DataFrame:
-    """(cx, cy, town_id, town, idx): every grid cell each town row's box covers."""
-    boxed = towns.select(F.col("osm_id").alias("town_id"), F.col("name").alias("town"),
-                         geo.area_index("way").alias("idx"), *geo.area_bbox("way"))
-    return boxed.select("town_id", "town", "idx",
-                        F.explode(geo.grid_cells("xmin", "ymin", "xmax", "ymax", cell)).alias("c")) \
-                .select(F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"), "town_id", "town", "idx")
+    """(cx, cy, area): every grid cell each town row's box covers."""
+    boxed = towns.select(_area_key(), *geo.area_bbox("way"))
+    return (boxed.select("area", F.explode(geo.grid_cells("xmin", "ymin", "xmax", "ymax", cell)).alias("c"))
+            .select(F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"), "area"))
 
 
 def _town_cell_size(towns: DataFrame, cell: float | None) -> float:
@@ -178,17 +181,20 @@ def points_in_towns(rows: DataFrame, keys: list[str], towns: DataFrame, cell: fl
 
     Boundaries count as inside, holes as outside.  ``town_cols`` picks what
     identifies a match: the area row (``town_id``) and/or its name
-    (``town``); one distinct on them is the only shuffle.  The town grid is
-    built from the fixed area table and its size is bounded by
-    MAX_TOWN_CELLS, so it is broadcast; the edit rows never shuffle for the
-    match itself.
+    (``town``).  The grid has three numbers a row and at most MAX_TOWN_CELLS
+    rows, so it is broadcast.  The boundaries are too, once each, up to
+    MAX_BROADCAST_VERTICES; larger ones join by shuffle.
     """
     size = _town_cell_size(towns, cell)
     grid = town_grid(towns, size)
     pts = rows.select(*keys, F.explode("points").alias("pt")) \
               .withColumn("_c", geo.point_cell("pt", size)) \
               .select(*keys, "pt", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
-    hits = (pts.join(F.broadcast(grid), ["cx", "cy"])
+    areas = towns.select(_area_key(), F.col("osm_id").alias("town_id"), F.col("name").alias("town"),
+                         geo.area_index("way").alias("idx"))
+    if _vertex_count(towns) <= MAX_BROADCAST_VERTICES:
+        areas = F.broadcast(areas)
+    hits = (pts.join(F.broadcast(grid), ["cx", "cy"]).join(areas, "area")
             .filter(geo.classify_in_area(F.col("pt"), F.col("idx")) >= 1))
     return hits.select(*keys, *town_cols).distinct()
 
