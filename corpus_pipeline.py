@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadedits.llm import bpe, contamination, neardup, quality, secrets
 from roadedits.llm.jobs import quality_model, table
-from roadedits.llm.storage import written
+from roadedits.session import written
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadedits.llm.storage import written
+from roadedits.session import written
 
 
 def _to_smallest(edges: DataFrame, keep: str) -> DataFrame:

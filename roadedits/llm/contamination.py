@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadedits.llm.storage import written
+from roadedits.session import written
 
 WINDOW = 10
 # Rarest terms of each window that are looked up.

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadedits.llm.components import components
-from roadedits.llm.storage import written
 from roadedits.llm.textblocks import BASE, WORD_BYTES, blocks, lower_ascii, mix, runs, span_hashes, windows
+from roadedits.session import written
 
 WORDS = 5
 SIMILARITY = 0.8

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadedits.llm.storage import written
 from roadedits.llm.textblocks import BASE, WORD_BYTES, blocks, byte_class, lower_ascii, mix, runs, span_hashes
+from roadedits.session import written
 
 # Characters that end a clause or line.
 ENDS = byte_class(b"\n.!?,;:")

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadedits.llm.storage import written
 from roadedits.llm.textblocks import SPACE_BYTES, blocks, byte_class, runs, span_hashes, windows
+from roadedits.session import written
 
 SYMBOLS = byte_class(b"#*$%&|<>")
 CAPITALS = byte_class(bytes(range(0x41, 0x5B)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadedits.llm.storage import written
+from roadedits.session import written
 
 # Kinds in the order in which spans that start together are listed: (kind, pattern, group, least length of it).
 STRONG = [

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadedits.llm.storage import written
+from roadedits.session import written
 
 CALLS = "tool_calls array<struct<id: string, name: string, after: string, arguments: variant>>"
 RESULT = "tool_call_id string, content variant"
