@@ -8,7 +8,8 @@ probability Jaccard similarity.  Arrivals later than a document's slowest
 register can't matter, so the process ends early.
 
 Registers are grouped into bands.  Documents that agree in a whole band share a
-bucket and are compared there, by their exact shingle sets.
+bucket and are compared there, by their exact shingle sets.  Only pairs whose
+documents are known to be in one class already are left out.
 """
 
 from __future__ import annotations
@@ -27,10 +28,12 @@ from roadedits.session import written
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
-# A bucket of at most so many different texts is compared pair by pair where pivots leave it open.
+# A bucket of at most so many different texts is compared by a join where pivots leave it open, a larger one in blocks.
 SMALL_BUCKET = 32
-# Bands by which a larger bucket is split.
-FOLLOWING = 3
+# Texts and shingles of a block, about; a task holds two blocks.
+BLOCK_TEXTS, BLOCK_SHINGLES = 4096, 1 << 20
+# Texts whose counts with all others are held at once; it has no influence on the result.
+TILE = 512
 # Arrivals drawn at once; it has no influence on the result.
 DRAWS = 1 << 16
 
@@ -147,30 +150,87 @@ def _pivot_pairs(keys: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
 
 
-def _open_pairs(keys: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs left to compare in buckets whose texts are still in several classes.
+def _open_buckets(keys: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows (key, doc_id, root, n) of buckets whose ``n`` texts are still in several classes."""
+    rooted = (keys.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("key", "doc_id", F.coalesce("root", "doc_id").alias("root")))
+    sizes = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
+    return rooted.join(sizes.where("x < y").select("key", "n"), "key")
 
-    Texts of a small bucket are paired with each other where their classes
-    differ.  A large bucket is split by each of the bands that follow; there,
-    small parts are paired and larger parts get a pivot of their own.
-    """
-    def still_open(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
-        return rows.join(sizes.where("x < y").select("key", "n"), "key")
 
-    def pairs(rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("n") <= SMALL_BUCKET).select("key", "doc_id", "root")
-        other = rows.select("key", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
-        return rows.join(other, "key").where("root < other_root").select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
+def _all_pairs(rows: DataFrame) -> DataFrame:
+    """Pair the texts of each bucket with each other where their classes differ."""
+    other = rows.select("key", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
+    return (rows.join(other, "key").where("root < other_root")
+            .select(F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct())
 
-    rooted = (keys.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("root", F.coalesce("root", "doc_id")))
-    coarse = written(still_open(rooted), "buckets")
-    following = F.expr(f"transform(sequence(1, {FOLLOWING}), k -> xxhash64(key, bands[(band + k) % {BANDS}]))")
-    parts = (coarse.where(F.col("n") > SMALL_BUCKET).drop("n").join(texts.select("doc_id", "bands"), "doc_id")
-             .select("doc_id", "copies", "root", F.explode(following).alias("key")))
-    fine = written(still_open(parts), "buckets")
-    return pairs(coarse).union(pairs(fine)).union(_pivot_pairs(fine.where(F.col("n") > SMALL_BUCKET))).distinct()
+
+def similar_texts(element: np.ndarray, owner: np.ndarray, texts: int, similarity: float) -> np.ndarray:
+    """Which texts have at least the Jaccard similarity, as an array (texts, texts) of flags.
+
+    ``element`` and ``owner`` list the distinct shingles of each text.  All
+    pairs are counted: common shingles by a matrix product, others through the
+    list of texts that have them.
+    """
+    size = np.bincount(owner, minlength=texts)
+    _, column, spread = np.unique(element, return_inverse=True, return_counts=True)
+    common = spread > max(1, texts // 16)
+    dense = np.zeros((texts, int(common.sum())), np.float32)
+    here = common[column]
+    dense[owner[here], (np.cumsum(common) - 1)[column[here]]] = 1
+    rare = np.flatnonzero(~here & (spread[column] > 1))
+    listed = rare[np.argsort(column[rare], kind="stable")]
+    start = np.searchsorted(column[listed], column[rare])
+    rare, length, holders = owner[rare], spread[column[rare]], owner[listed]
+
+    similar = np.zeros((texts, texts), bool)
+    for first in range(0, texts, TILE):
+        last = min(first + TILE, texts)
+        both = (dense[first:last] @ dense.T).astype(np.int64)
+        mine = np.flatnonzero((rare >= first) & (rare < last))
+        for part in np.split(mine, np.flatnonzero(np.diff(np.cumsum(length[mine]) // (1 << 22))) + 1):
+            n = length[part]
+            at = np.arange(n.sum()) + np.repeat(start[part] - np.cumsum(n) + n, n)
+            np.add.at(both.reshape(-1), np.repeat(rare[part] - first, n) * texts + holders[at], 1)
+        similar[first:last] = both >= similarity * (size[first:last, None] + size - both)
+    return similar
+
+
+def _linked(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (text, text) that join the same texts as all flags of ``similar`` do, one for each text at most."""
+    np.fill_diagonal(similar, False)
+    waiting = similar.any(1)
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for text in np.flatnonzero(waiting):
+        reached = np.array([text]) if waiting[text] else np.zeros(0, np.int64)
+        waiting[text] = False
+        while len(reached):
+            reached = np.flatnonzero(similar[reached].any(0) & waiting)
+            waiting[reached] = False
+            left.append(np.full(len(reached), text))
+            right.append(reached)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _block_links(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all similar texts of each bucket, however large it is.
+
+    The texts of a bucket are dealt into blocks, and each two blocks are
+    compared in a group of their own, so no task holds a whole large bucket.
+    """
+    def compare(group: pa.Table) -> pa.Table:
+        ids, lists = group["doc_id"].to_numpy(), group["shingles"].combine_chunks()
+        owner = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+        a, b = _linked(similar_texts(lists.flatten().to_numpy(), owner, len(ids), similarity))
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    held = rows.select("key", "doc_id").join(sets, "doc_id")
+    counts = written(held.groupBy("key").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum(F.size("shingles")) / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
+    dealt = (held.join(counts, "key").withColumn("own", F.expr("int(pmod(xxhash64(doc_id), blocks))"))
+             .withColumn("other", F.explode(F.expr("if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), own))"))))
+    return (dealt.select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "doc_id", "shingles")
+            .groupBy("key", "x", "y").applyInArrow(compare, "a bigint, b bigint"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -189,7 +249,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
               .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     texts = sketches.join(copies.withColumnRenamed("first", "doc_id"), ["digest", "doc_id"])
     texts = written(texts.dropDuplicates(["digest"]).select("doc_id", "copies", "bands"), "texts")
-    keys = written(_shared(texts.select("doc_id", "copies", F.posexplode("bands").alias("band", "key"))), "buckets")
+    keys = written(_shared(texts.select("doc_id", "copies", F.explode("bands").alias("key"))), "buckets")
 
     stars = written(_pivot_pairs(keys), "pairs")
     wanted = stars.select("a").union(stars.select("b")).distinct().withColumnRenamed("a", "doc_id")
@@ -197,8 +257,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sets = written(docs.join(wanted.hint("merge"), "doc_id", "left_semi")
                    .mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>"), "shingles")
     links = written(_verified(stars, sets, similarity), "links")
-    more = written(_verified(_open_pairs(keys, texts, components(links)), sets, similarity), "links")
-    roots = components(links.union(more))
+    still_open = written(_open_buckets(keys, components(links)), "buckets")
+    small = _verified(_all_pairs(still_open.where(F.col("n") <= SMALL_BUCKET)), sets, similarity)
+    large = _block_links(still_open.where(F.col("n") > SMALL_BUCKET), sets, similarity)
+    roots = components(links.union(written(small, "links")).union(written(large, "links")))
 
     first = (sketches.select("doc_id", "digest").join(copies.select("digest", "first"), "digest", "left")
              .withColumn("first", F.coalesce("first", "doc_id")))

@@ -4,6 +4,7 @@ import numpy as np
 from texts import prose
 
 from roadedits.llm.components import components
+from roadedits.llm import neardup
 from roadedits.llm.neardup import near_duplicate_classes, probability_minhash
 
 
@@ -38,6 +39,46 @@ def test_classes_equal_brute_force(spark):
     assert got == brute_classes(rows)
 
 
+def filled_templates(texts, exchanged):
+    """Made-up texts of one template, each with some words of its own."""
+    r, base = random.Random(11), prose(300, 300).split()
+    rows = []
+    for i in range(texts):
+        copy = list(base)
+        for k in r.sample(range(len(base)), r.randint(*exchanged)):
+            copy[k] = f"own{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    return rows
+
+
+def classes_by_all_pairs(rows):
+    sets = [shingle_set(t) for _, t in rows]
+    place = {s: k for k, s in enumerate(set().union(*sets))}
+    spread = np.bincount([place[s] for one in sets for s in one])
+    has = np.zeros((len(sets), len(place)), bool)
+    for i, one in enumerate(sets):
+        has[i, [place[s] for s in one]] = True
+    has, size = has[:, spread > 1].astype(np.float32), np.array([len(one) for one in sets])
+    both = (has @ has.T).astype(np.int64)
+    near = (both >= 0.8 * (size[:, None] + size - both)) | np.eye(len(sets), dtype=bool)
+    root = np.arange(len(sets))
+    while True:
+        least = np.array([root[row].min() for row in near])
+        if (least == root).all():
+            return dict(enumerate(root.tolist()))
+        root = least
+
+
+def test_large_group_from_a_template_keeps_every_link(spark, monkeypatch):
+    rows = filled_templates(3000, (4, 9))
+    wanted = classes_by_all_pairs(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert 500 < len(set(wanted.values())) < 2500
+    assert {x.doc_id: x.class_id for x in near_duplicate_classes(docs).collect()} == wanted
+    monkeypatch.setattr(neardup, "BLOCK_TEXTS", 300)
+    assert {x.doc_id: x.class_id for x in near_duplicate_classes(docs).collect()} == wanted
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = {x.doc_id: x.class_id for x in near_duplicate_classes(odd_docs).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 9, 11: 11, 12: 12, 13: 13, 14: 14}
