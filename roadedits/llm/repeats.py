@@ -2,7 +2,9 @@
 
 A unit starts with a clause or line and takes whole clauses until it has 20
 words, so the same passage gives the same units wherever it was pasted in.
-Digests of the normalised units are grouped over all documents.
+Every line, paragraph and whole text is a unit too, so that short ones are found
+whatever stands around them.  Digests of the normalised units are grouped over
+all documents.
 """
 
 from __future__ import annotations
@@ -15,31 +17,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadedits.llm.textblocks import BASE, WORD_BYTES, blocks, byte_class, lower_ascii, mix, runs, span_hashes
+from roadedits.llm.textblocks import BASE, SPACE_BYTES, WORD_BYTES, blocks, byte_class, lower_ascii, mix, runs, span_hashes
 from roadedits.session import written
 
 # Characters that end a clause or line.
 ENDS = byte_class(b"\n.!?,;:")
 LEAST_WORDS = 20
+# Lines, paragraphs and texts with fewer words, such as headings, may repeat.
+LEAST_LINE_WORDS = 5
 
 
-def units(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def units(data: np.ndarray, offsets: np.ndarray, least: int, least_line: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end, text number and digest (two 64-bit values) of every unit.
 
     A text's last clauses, if they have too few words, are the end of the
-    units before them and start none.
+    units before them and start none.  Lines, paragraphs (which end at an empty
+    line) and whole texts of ``least_line`` words or more are units as well.
     """
     starts, ends, owner = runs(data, offsets, WORD_BYTES)
     if not len(starts):
         return starts, ends, owner, np.zeros((0, 2), np.uint64)
-    closed = np.concatenate([[0], np.cumsum(ENDS[data])])
-    new = np.ones(len(starts) + 1, bool)
-    new[1:-1] = (owner[1:] != owner[:-1]) | (closed[starts[1:]] != closed[ends[:-1]])
-    clause = np.flatnonzero(new)  # first word of each clause, and the number of words
+
+    def parts(ends_part: np.ndarray) -> np.ndarray:
+        """First word of each part of a text, and the number of words."""
+        closed = np.concatenate([[0], np.cumsum(ends_part)])
+        new = np.ones(len(starts) + 1, bool)
+        new[1:-1] = (owner[1:] != owner[:-1]) | (closed[starts[1:]] != closed[ends[:-1]])
+        return np.flatnonzero(new)
+
+    clause = parts(ENDS[data])
     first = clause[:-1]
     after = clause[np.minimum(np.searchsorted(clause, first + least), len(clause) - 1)]
     whole = (after >= first + least) & (owner[first] == owner[after - 1])
-    first, after = first[whole], after[whole]
+    found = [(first[whole], after[whole])]
+    feeds = data == 10
+    at = np.flatnonzero(feeds)
+    filled = np.cumsum(~SPACE_BYTES[data])
+    empty = np.zeros(len(data), bool)
+    empty[at[1:][filled[at[1:]] == filled[at[:-1]]]] = True
+    for part in (parts(feeds), parts(empty), parts(np.zeros(len(data), bool))):
+        whole = np.diff(part) >= least_line
+        found.append((part[:-1][whole], part[1:][whole]))
+    first, after = np.divmod(np.unique(np.concatenate([f * (len(starts) + 1) + a for f, a in found])), len(starts) + 1)
     # words weighed by their place; dividing by the place of the first word makes the sum the same anywhere
     words = span_hashes(lower_ascii(data), starts, ends)
     digest = np.empty((len(first), 2), np.uint64)
@@ -53,7 +72,7 @@ def units(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray
     return starts[first], ends[after - 1], owner[first], digest
 
 
-def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
+def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS, least_line: int = LEAST_LINE_WORDS) -> DataFrame:
     """List the passages to remove: (doc_id, at, until, first_id).
 
     ``at`` and ``until`` are positions in characters of the original text, end
@@ -65,7 +84,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in blocks(batch["text"]):
-                at, until, owner, digest = units(data, offsets, least)
+                at, until, owner, digest = units(data, offsets, least, least_line)
                 before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters, not bytes
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(owner + first)), pa.array(before[at] - before[offsets[owner]]),
