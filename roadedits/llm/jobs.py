@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadedits.llm import bpe, contamination, langmix, neardup, quality, repeats, rules, secrets
+from roadedits.session import written
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,5 +63,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The passages of each document that an earlier one has too."""
-    return repeats.repeated_passages(table(spark, folder, "documents"))
+    """The passages cut out of each document because an earlier one has them too.
+
+    ``rest_sha256`` is the digest of the document's text without all of them;
+    documents that are not listed stay as they are.
+    """
+    documents = table(spark, folder, "documents")
+    passages = written(repeats.repeated_passages(documents), "passages")
+    changed = documents.select("doc_id", "text").join(passages, "doc_id", "left_semi")
+    rest = repeats.cut_passages(changed, passages).select("doc_id", F.sha2("text", 256).alias("rest_sha256")).distinct()
+    return passages.join(rest, "doc_id")
