@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from roadedits.session import written
 
@@ -17,44 +18,64 @@ RESULT = "tool_call_id string, content variant"
 
 
 def calls_and_results(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Calls (conv_id, id, turn, name, after, arguments) and results (conv_id, id, result_turn, content).
+    """Calls (conv_id, id, number, turn, next_turn, name, after, arguments) and results (conv_id, id, result_turn, content).
 
-    Where an identifier repeats in a conversation, the earliest one counts.
+    ``number`` tells the calls apart that share an identifier in a
+    conversation, in the order of their turns; ``next_turn`` is the next turn
+    that uses the identifier again.  Equal calls of one turn count once.
     """
-    def earliest(rows: DataFrame, order: str, *columns: str) -> DataFrame:
-        ranked = rows.groupBy("conv_id", "id").agg(F.min(F.struct(F.col(order), *columns)).alias("m"))
-        return ranked.select("conv_id", "id", "m.*")
-
     asked = (messages.where("role = 'assistant'").select("conv_id", "turn", F.from_json("text", CALLS).alias("j"))
              .select("conv_id", "turn", F.explode("j.tool_calls").alias("c"))
              .select("conv_id", "turn", "c.id", "c.name", "c.after", F.to_json("c.arguments").alias("arguments")))
     given = (messages.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", RESULT).alias("j"))
              .select("conv_id", F.col("turn").alias("result_turn"), F.col("j.tool_call_id").alias("id"),
                      F.to_json("j.content").alias("content")))
-    return (earliest(asked.where("id is not null"), "turn", "name", "after", "arguments"),
-            earliest(given.where("id is not null"), "result_turn", "content"))
+    same = Window.partitionBy("conv_id", "id")
+    calls = (asked.where("id is not null").distinct()
+             .withColumn("number", F.row_number().over(same.orderBy("turn", "name", "after", "arguments")))
+             .withColumn("next_turn", F.min("turn").over(same.orderBy("turn").rangeBetween(1, Window.unboundedFollowing))))
+    return calls, given.where("id is not null")
+
+
+def first_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """The first result after each call and before its identifier is used again: (conv_id, id, number, result_turn, content)."""
+    return (calls.select("conv_id", "id", "number", "turn", "next_turn").join(results, ["conv_id", "id"])
+            .where("result_turn > turn and (next_turn is null or result_turn <= next_turn)")
+            .groupBy("conv_id", "id", "number").agg(F.min(F.struct("result_turn", "content")).alias("m"))
+            .select("conv_id", "id", "number", "m.*"))
+
+
+def needed_calls(calls: DataFrame) -> DataFrame:
+    """The call that each one comes after: (conv_id, call, up), both (id, number).
+
+    Of calls that share the identifier it is the last one before, or else the
+    first one that follows.
+    """
+    named = calls.select("conv_id", F.col("id").alias("after"), F.col("number").alias("up"), F.col("turn").alias("up_turn"))
+    ahead = F.expr("coalesce(up_turn < turn or up_turn = turn and after <> id, false)")
+    return (calls.join(named, ["conv_id", "after"]).groupBy("conv_id", "id", "number")
+            .agg(F.min(F.struct((~ahead).alias("later"), F.abs(F.col("turn") - F.col("up_turn")).alias("apart"), "up", "after")).alias("m"))
+            .select("conv_id", F.struct("id", "number").alias("call"), F.struct(F.col("m.after").alias("id"), F.col("m.up").alias("number")).alias("up")))
 
 
 def depths(calls: DataFrame) -> DataFrame:
-    """How many calls stand ahead of each one in its chain: (conv_id, id, depth); NULL for chains without a start.
+    """How many calls stand ahead of each one in its chain: (conv_id, id, number, depth); NULL for chains without a start.
 
     Every call points to the one it comes after.  Each round doubles the
     distance of the pointers, so a chain of n calls takes log(n) rounds.
     """
-    known = calls.select("conv_id", F.col("id").alias("after"))
-    state = (calls.select("conv_id", "id", "after").join(known.withColumn("found", F.lit(1)), ["conv_id", "after"], "left")
-             .select("conv_id", "id", F.when(F.col("found") == 1, F.col("after")).alias("up"),
-                     F.coalesce("found", F.lit(0)).alias("depth")))
+    state = (calls.select("conv_id", F.struct("id", "number").alias("call")).join(needed_calls(calls), ["conv_id", "call"], "left")
+             .withColumn("depth", F.col("up").isNotNull().cast("int")))
     left = None
     while True:
         state = written(state, "depths")
         waiting = state.where("up is not null").count()
         if waiting in (0, left):  # what no longer shrinks goes round in circles
-            return state.select("conv_id", "id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+            return state.select("conv_id", "call.*", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
         left = waiting
-        above = state.select("conv_id", F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        above = state.select("conv_id", F.col("call").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
         state = state.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+            "conv_id", "call", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
 
 
 def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -87,7 +108,7 @@ def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """Link the tool calls of ``messages`` (conv_id, turn, role, text) to their results.
 
-    Returns a row for each call: conv_id, depth, turn, call_id, result_turn,
+    Returns a row for each call, also where identifiers repeat: conv_id, depth, turn, call_id, result_turn,
     errors and exchange.  Ordered by depth, turn and call_id, a conversation's
     calls come after all calls that they need.  ``exchange`` is canonical JSON
     (sorted keys, no blanks) of the call and its result.  Calls without a result
@@ -97,7 +118,8 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """
     calls, results = calls_and_results(messages.where("conv_id is not null"))
     calls = written(calls, "calls")
-    linked = argument_errors(calls, schemas).join(results, ["conv_id", "id"], "left").join(depths(calls), ["conv_id", "id"])
+    key = ["conv_id", "id", "number"]
+    linked = argument_errors(calls, schemas).join(first_results(calls, results), key, "left").join(depths(calls), key)
     exchange = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("id"), F.col("name"),
                                   F.try_parse_json("content").alias("result")), {"ignoreNullFields": "false"})
     errors = F.when(F.col("depth").isNull(), F.array_append("errors", F.lit("circular"))).otherwise(F.col("errors"))

@@ -22,6 +22,17 @@ def test_tool_calls(spark):
     assert link_tool_calls(messages.limit(0), tools).count() == 0
 
 
+def test_tool_calls_whose_identifiers_start_again(spark):
+    # a conversation made up for the test
+    said = lambda after, n: json.dumps({"tool_calls": [{"id": "call_0", "name": "find", "after": after, "arguments": {"n": n}}]})
+    given = lambda content: json.dumps({"tool_call_id": "call_0", "content": content})
+    rows = [(1, 1, "assistant", said(None, 1)), (1, 2, "tool", given("one")), (1, 3, "assistant", said("call_0", 2)),
+            (1, 5, "assistant", said("call_0", 3)), (1, 6, "tool", given("three")), (1, 7, "tool", given("late")), (1, 5, "assistant", said("call_0", 3))]
+    tools = spark.createDataFrame([("find", "n", "integer", True)], "tool string, parameter string, type string, required boolean")
+    got = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tools).collect()
+    assert sorted((x.turn, x.depth, x.result_turn, json.loads(x.exchange)["result"]) for x in got) == [(1, 0, 2, "one"), (3, 1, None, None), (5, 2, 6, "three")]
+
+
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad", "evil.com", "add", day(5)), ("bad", "EVIL.com", "remove", day(10)), ("bad", "evil.com", "add", day(20)), ("ads", "x.evil.com", "add", day(1)),
