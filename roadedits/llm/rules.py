@@ -33,7 +33,7 @@ MEASURES = [
 ]
 # A limit is the median plus so many times the distance from the median to the upper quartile.
 SPREADS = 6.0
-# Groups with fewer documents take the merged sketch of their language.
+# A group with so many documents weighs as much as its language; a larger one weighs more.
 GROUP_ROWS = 50
 
 
@@ -92,8 +92,9 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def limits(measured: DataFrame, spreads: float = SPREADS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Upper limits (lang, source, max_<measure>) from quantile sketches of the documents that pass the base rules.
 
-    The sketch of a language is merged from those of its sources, and stands
-    in for sources with few documents.
+    The sketch of a language is merged from those of its sources.  Quantiles of
+    a source are blended with those of its language, less so the more documents
+    it has, so that limits don't jump when a source grows.
     """
     sketches = measured.where("not base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(f"double({value})")).alias(name)
@@ -102,8 +103,9 @@ def limits(measured: DataFrame, spreads: float = SPREADS, group_rows: int = GROU
     both = sketches.join(whole, sketches["lang"].eqNullSafe(whole["lang"])).drop(whole["lang"])
 
     def limit(name: str, least: float):
-        sketch = F.when(F.col("n") >= group_rows, F.col(name)).otherwise(F.col(f"all_{name}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.75))
+        own = F.col("n") / (F.col("n") + group_rows)
+        middle, upper = (own * F.kll_sketch_get_quantile_double(name, F.lit(rank))
+                         + (1 - own) * F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(rank)) for rank in (0.5, 0.75))
         return (middle + F.greatest(F.lit(least), spreads * (upper - middle))).alias(f"max_{name}")
 
     return both.select("lang", "source", *[limit(name, least) for name, _, least in MEASURES])

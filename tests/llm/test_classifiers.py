@@ -52,3 +52,14 @@ def test_rules_on_odd_rows(odd_docs, no_docs, odd_rows):
     got = rules.judge(odd_docs).collect()
     assert len(got) == len(odd_rows) and {x.n_words for x in got if x.doc_id in (6, 7, 8)} == {0}
     assert rules.judge(no_docs).count() == 0
+
+
+def test_limits_do_not_jump_when_a_source_grows(spark):
+    def longest(documents):
+        rows = [("de", "large", 400)] * 900 + [("de", "small", 900)] * documents
+        measured = spark.createDataFrame(rows, "lang string, source string, word_chars long").selectExpr(
+            "*", "100L as n_words", "false as base_failed", *[f"0L as {c}" for c in rules.COUNTS if c not in ("n_words", "word_chars")])
+        return {x.source: x.max_word_length for x in rules.limits(measured).collect()}["small"]
+
+    few, before, after, many = (longest(n) for n in (5, 49, 50, 800))
+    assert few < before < after < many and after - before < 0.1
