@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadedits.llm import bpe, contamination, langmix, neardup, quality, repeats, rules, secrets
+from roadedits.llm import bpe, collocations, contamination, langmix, lines, neardup, quality, repeats, rules, secrets
 from roadedits.session import written
 
 
@@ -73,3 +73,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     changed = documents.select("doc_id", "text").join(passages, "doc_id", "left_semi")
     rest = repeats.cut_passages(changed, passages).select("doc_id", F.sha2("text", 256).alias("rest_sha256")).distinct()
     return passages.join(rest, "doc_id")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because many others have them, and a digest of the rest."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    rest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return lines.keep_lines(documents, lines.line_bitmaps(documents)).select("doc_id", "n_lines", "n_dropped", rest.alias("kept_sha256"))
