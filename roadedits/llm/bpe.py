@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -46,6 +47,11 @@ class Encoder:
         # the two tokens whose merge makes each token; entries that merging can't reach are left out
         made = {token: self._merged(token) for token in ranks}
         self._parts = {token: parts for token, parts in made.items() if len(parts) == min(2, len(token))}
+        # finds all entries that end at a byte, the longest first; it takes text, so each byte is a character
+        self._ending = ahocorasick.Automaton()
+        for token in self._parts:
+            self._ending.add_word(token.decode("latin-1"), token)
+        self._ending.make_automaton()
         self._fits: dict[tuple[bytes, bytes], bool] = {}
         self._known: dict[str, bytes] = {}
         self._known_before: dict[str, bytes] = {}
@@ -91,18 +97,16 @@ class Encoder:
 
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
         """Complete the table of last tokens for ``data``; ``last`` has those of its first prefixes."""
-        usable, known, longest = self._parts, self._fits, self.longest
-        for end in range(len(last) + 1, len(data) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = data[start:end]
-                if token in usable:
-                    if not start:
-                        break
-                    left = last[start - 1]
+        known, done = self._fits, len(last)
+        for end, token in self._ending.iter(data.decode("latin-1"), max(0, done + 1 - self.longest)):
+            if end >= done:
+                if len(token) <= end:
+                    left = last[end - len(token)]
                     apart = known.get((left, token))
-                    if self.fits(left, token) if apart is None else apart:
-                        break
-            last.append(token)
+                    if not (self.fits(left, token) if apart is None else apart):
+                        continue
+                last.append(token)
+                done += 1
         return last
 
     def edit(self, data: bytes, last: list[bytes], start: int, end: int, new: bytes) -> tuple[bytes, list[bytes]]:
