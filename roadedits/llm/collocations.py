@@ -34,8 +34,10 @@ ENDS = byte_class(b".,;:!?\n\v\f\r")
 BETWEEN = ENDS | byte_class(b" \t")
 # Bits of the bitmap of frequent phrases, of which Spark aggregates 32,768 at a time.
 BITS = 1 << 26
-BLOCK = 1 << 20
-RELATION = "lang array<string>, phrase array<string>, n array<bigint>, place binary, entry binary"
+BLOCK = 1 << 21
+RELATION = "lang array<string>, phrase array<string>, n array<int>, place binary, entry binary"
+# Rows of a relation that a task reads at once; they are large.
+ROWS = 8
 
 
 def _texts(data: np.ndarray, member: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -45,13 +47,25 @@ def _texts(data: np.ndarray, member: np.ndarray, starts: np.ndarray, ends: np.nd
 
 
 def _relation(lang: pa.Array, phrase: pa.Array, place: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
-    """One row of a relation; ``groups`` numbers the phrase of each occurrence."""
-    columns = [lang, phrase, pa.array(np.bincount(groups, minlength=len(phrase)))]
+    """One row of a relation; ``groups`` numbers the phrase of each occurrence.  Places are packed as steps from one to the next."""
+    columns = [lang, phrase, pa.array(np.bincount(groups, minlength=len(phrase)), pa.int32())]
     lists = [pa.ListArray.from_arrays(pa.array([0, len(phrase)], pa.int32()), column) for column in columns]
-    packed = [pa.array([np.asarray(x, "<i4").tobytes()], pa.binary()) for x in (place, groups)]
+    packed = [pa.array([pa.compress(np.asarray(x, "<i4").tobytes(), "zstd", asbytes=True)], pa.binary())
+              for x in (np.diff(place, prepend=0), groups)]
     return pa.RecordBatch.from_arrays(lists + packed, ["lang", "phrase", "n", "place", "entry"])
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """As :func:`written`, for what is made from a relation: a few of its rows are read at a time."""
+    conf, key = df.sparkSession.conf, "spark.sql.parquet.columnarReaderBatchSize"
+    before = conf.get(key)
+    conf.set(key, ROWS)
+    try:
+        return written(df, purpose)
+    finally:
+        conf.set(key, before)
+
+
 def words(texts: pa.Array, langs: pa.Array) -> Iterator[pa.RecordBatch]:
     """The relation of single words.  Places count words, and skip one where a new piece or text begins."""
     for first, last, data, offsets in blocks(texts, BLOCK):
@@ -84,7 +98,9 @@ def longer(row: dict[str, pa.Scalar], frequent: np.ndarray) -> Iterator[pa.Recor
     be frequent, which ``frequent``, a packed bitmap, tells.
     """
     lang, phrase = row["lang"].values, row["phrase"].values
-    place, entry = (np.frombuffer(row[name].as_py(), "<i4") for name in ("place", "entry"))
+    size = 4 * pc.sum(row["n"].values).as_py()
+    steps, entry = (np.frombuffer(pa.decompress(row[name].as_buffer(), size, "zstd"), "<i4") for name in ("place", "entry"))
+    place = np.cumsum(steps)
     bit = _bits(lang, phrase)
     passes = (frequent[bit >> 3] >> (bit & 7) & 1).astype(bool)[entry]
     place, entry = place[passes], entry[passes]
@@ -131,7 +147,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
 
     texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     relation = written(texts.mapInArrow(split, RELATION), "words")
-    counts = written(_count(relation), "word-counts")
+    counts = _written(_count(relation), "word-counts")
     total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     found = [counts.where(F.col("n") >= least)]
     for size in range(2, longest + 1):
@@ -142,8 +158,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
                 for i in range(len(batch)):
                     yield from longer({name: batch[name][i] for name in batch.schema.names}, sent.value)
 
-        relation = written(relation.mapInArrow(extend, RELATION), f"phrases-{size}")
-        found.append(written(_count(relation).where(F.col("n") >= least), f"frequent-{size}"))
+        relation = _written(relation.mapInArrow(extend, RELATION), f"phrases-{size}")
+        found.append(_written(_count(relation).where(F.col("n") >= least), f"frequent-{size}"))
     every = found[0].withColumn("size", F.lit(1))
     for size, phrases in enumerate(found[1:], 2):
         every = every.union(phrases.withColumn("size", F.lit(size)))
