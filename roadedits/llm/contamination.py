@@ -32,8 +32,11 @@ def exact_words(text: str) -> Column:
 
 
 def loose_words(text: str) -> Column:
-    """As :func:`exact_words`, but with all letters in lower case, which is faster and keeps equal words equal."""
-    return F.split(F.lower(text), BETWEEN)
+    """As :func:`exact_words`, but with all letters in lower case, which is faster and keeps equal words equal.
+
+    A capital sigma becomes one of two letters, depending on what follows the word; both are made one.
+    """
+    return F.split(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), BETWEEN)
 
 
 def count_words(words: str) -> Column:
@@ -78,6 +81,18 @@ def rarest_terms(items: DataFrame, counts: DataFrame, window: int = WINDOW, term
         "item", F.col("r.place").alias("place"), F.col("r.term").alias("term")).agg(F.min("needed").alias("needed"))
 
 
+def _matches(here: Column, item: Column, window: int) -> Column:
+    """The windows (item_id, at, length) of an item that stand in the words ``here``, moved by one of its shifts."""
+    words, length = item["words"], F.least(F.lit(window), F.size(item["words"]))
+
+    def at(shift: Column) -> Column:
+        equal = lambda k: F.coalesce(F.get(here, (shift + k).cast("int")) == F.get(words, k), F.lit(False))
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - length), lambda s: F.forall(F.sequence(s, s + length - 1), equal))
+        return F.transform(starts, lambda s: F.struct(item["item_id"].alias("item_id"), (shift + s).alias("at"), length.alias("length")))
+
+    return F.flatten(F.transform(item["shifts"], at))
+
+
 def search(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = SLACK) -> tuple[DataFrame, DataFrame]:
     """Find benchmark phrases in documents.
 
@@ -98,16 +113,13 @@ def search(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: i
                       .distinct(), "postings")
 
     meeting = aligned.groupBy("doc_id", "item", "shift").agg(F.count("*").alias("n"), F.min("needed").alias("needed")).where("n >= needed")
-    texts = docs.select("doc_id", "text").join(meeting.select("doc_id").distinct(), "doc_id", "left_semi")
-    beside = (texts.join(meeting.select("doc_id", "item", "shift"), "doc_id")
+    shifts = (meeting.groupBy("doc_id", "item").agg(F.collect_list("shift").alias("shifts"))
               .join(_sent(items.select("item", "item_id", "words"), characters), "item")
-              .withColumn("here", exact_words("text"))
-              .select("doc_id", "item_id", "shift", F.size("words").alias("size"), F.expr(
-                  "transform(words, (w, k) -> coalesce(get(here, shift + k) = w, false))").alias("equal")))
-    length = F.least(F.lit(window), F.col("size"))
-    exact = (beside.withColumn("start", F.explode(F.expr(f"""filter(sequence(0, greatest(0, size - {window})),
-                 s -> forall(slice(equal, s + 1, {window}), e -> e))""")))
-             .select("doc_id", "item_id", (F.col("shift") + F.col("start")).alias("at"), length.alias("length")))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("found")))
+    beside = docs.select("doc_id", "text").join(shifts, "doc_id")
+    # the text is split once for all that may stand in it
+    matches = F.transform(F.array(exact_words("text")), lambda here: F.flatten(F.transform("found", lambda item: _matches(here, item, window))))[0]
+    exact = beside.select("doc_id", F.explode(matches).alias("m")).select("doc_id", "m.*")
 
     wanted = lookup.groupBy("item").agg(F.count("*").alias("wanted"))
     width = slack + 1

@@ -87,7 +87,7 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int = 2, size: int = 16,
         order = np.argsort(owner, kind="stable")
         for part in np.split(entries[order], np.searchsorted(owner[order], np.arange(1, last - first))):
             entry, count = np.unique(part, return_counts=True)
-            documents.append((entry, (count / max(1, count.sum())).astype(np.float32)))
+            documents.append((entry.astype(np.int32), (count / max(1, count.sum())).astype(np.float32)))
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     layer = np.zeros((size, classes), np.float32)
@@ -113,13 +113,25 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int = 2, size: int = 16,
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Train on documents that ``labels`` (doc_id, label) marks 0 or 1: on ``rows`` of them at most."""
-    chosen = (labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+    """Train on documents that ``labels`` (doc_id, label) marks 0 or 1: on ``rows`` of them at most.
+
+    They are sent to one task, which learns and hands back only the model.
+    """
+    chosen = (labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("long").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toArrow()
-    texts = marked["text"].combine_chunks()
-    return train(texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks),
-                 marked["label"].to_numpy().astype(np.int64))
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1).sortWithinPartitions("doc_id", "text")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        texts = pa.concat_arrays([batch["text"] for batch in found]) if found else pa.array([], pa.string())
+        model = train(texts, np.concatenate([np.zeros(0, np.int64), *(batch["label"].to_numpy() for batch in found)]))
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "prior": [model.prior.tobytes()]})
+
+    row = marked.select("text", "label").mapInArrow(learn, "weights binary, prior binary").first()
+    if row is None:  # without any row there may be no task
+        return train(pa.array([], pa.string()), np.zeros(0, np.int64))
+    prior = np.frombuffer(row.prior)
+    return Model(np.frombuffer(row.weights, np.float32).reshape(BUCKETS, len(prior)), prior)
 
 
 def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
