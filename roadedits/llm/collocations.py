@@ -34,7 +34,7 @@ ENDS = byte_class(b".,;:!?\n\v\f\r")
 BETWEEN = ENDS | byte_class(b" \t")
 # Bits of the bitmap of frequent phrases, of which Spark aggregates 32,768 at a time.
 BITS = 1 << 26
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 RELATION = "lang array<string>, phrase array<string>, n array<int>, place binary, entry binary"
 # Rows of a relation that a task reads at once; they are large.
 ROWS = 8
@@ -57,13 +57,15 @@ def _relation(lang: pa.Array, phrase: pa.Array, place: np.ndarray, groups: np.nd
 
 def _written(df: DataFrame, purpose: str) -> DataFrame:
     """As :func:`written`, for what is made from a relation: a few of its rows are read at a time."""
-    conf, key = df.sparkSession.conf, "spark.sql.parquet.columnarReaderBatchSize"
-    before = conf.get(key)
-    conf.set(key, ROWS)
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key) for key in ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")}
     try:
+        for key in before:
+            conf.set(key, ROWS)
         return written(df, purpose)
     finally:
-        conf.set(key, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def words(texts: pa.Array, langs: pa.Array) -> Iterator[pa.RecordBatch]:
