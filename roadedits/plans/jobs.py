@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from roadedits.functions.tags import has_watched_tag
 from roadedits.operators import changes, history, ledger, points, spatial
 from roadedits.plans import contributions, refresh, reports, roads
+from roadedits.schemas import HISTORY, HISTORY_COLUMNS
 from roadedits.sources.osc import parse_osc
 from roadedits.operators.sequence import has_hot_key
 from roadedits.session import scratch_dir, stored, written
 from roadedits.sources.tables import Tables
-from roadedits.plans.ingest import new_versions, resume
+from roadedits.plans.ingest import ingest_files, resume
 
 HIST_POINT_COLUMNS = ["n_name", "id", "version", "ts", "osm_user", "mode", "tags", "points", "point_is_set"]
 
@@ -300,14 +301,18 @@ def crossing_inventory(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- ingest
 
 def osc_parse(spark: SparkSession, folder: str) -> DataFrame:
-    from roadedits.schemas import HISTORY_COLUMNS
     return parse_osc(Tables(spark, folder).osc_files).select(*HISTORY_COLUMNS)
 
 
-def osc_new_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows a batch ingest of the landed files would append to the history."""
-    t = Tables(spark, folder)
-    return new_versions(t.osc_files, t.edit_history)
+def osc_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed files; returns the rows that were appended to the history.
+
+    History and ledger in ``folder`` stay as they are: what is appended goes
+    to parts of their own below ``spark.checkpoint.dir``.
+    """
+    t, added = Tables(spark, folder), scratch_dir(spark, "history-added")
+    ingest_files(t.osc_files, added, scratch_dir(spark, "ledger-marks"), t.edit_history, t.diff_ledger)
+    return spark.read.schema(HISTORY).parquet(added)
 
 
 def ledger_update(spark: SparkSession, folder: str) -> DataFrame:

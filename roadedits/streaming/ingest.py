@@ -36,7 +36,7 @@ def start_osc_stream(spark: SparkSession, landing_dir: str, history_path: str, l
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                ingest_files(batch.sparkSession, batch, history_path, ledger_path)
+                ingest_files(batch, history_path, ledger_path)
         finally:
             batch.unpersist()
 
