@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadedits.functions.tags import has_watched_tag
 from roadedits.operators import changes, history, ledger, points, spatial
-from roadedits.plans import contributions, refresh, reports, roads, towns
+from roadedits.plans import contributions, refresh, reports, roads, tiles, towns
 from roadedits.schemas import HISTORY, HISTORY_COLUMNS
 from roadedits.sources.osc import parse_osc
 from roadedits.operators.sequence import has_hot_key
@@ -298,6 +298,11 @@ def crossing_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return roads.crossing_inventory(t.road_lines, t.road_points)
 
 
+def map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return tiles.map_tiles(t.road_lines, t.road_points)
+
+
 def town_lamp_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return towns.town_lamp_coverage(t.road_lines, t.road_points, t.area_polygons)

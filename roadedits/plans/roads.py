@@ -93,9 +93,8 @@ def mode_key(mode: int) -> str:
 
 def road_features(lines: DataFrame, mode: int, box=DEFAULT_BOX) -> DataFrame:
     """Main roads in the box with the mode's value, label point and line (modes 0 and 1)."""
-    key = mode_key(mode)
     roads = lines_in_box(main_roads(lines), box)
-    return roads.select("osm_id", F.col("tags")[key].alias("l"), *_label_cols(), _coords())
+    return roads.select("osm_id", F.col("tags")[mode_key(mode)].alias("l"), *_label_cols(), _coords())
 
 
 def roads_speed(lines: DataFrame, box=DEFAULT_BOX) -> DataFrame:
@@ -138,17 +137,21 @@ def distinct_lines(roads: DataFrame, extra=()) -> DataFrame:
     return groups.withColumn("fkey", F.struct(F.col("road_id"), rank.alias("k")))
 
 
-def lit_roads(lines: DataFrame, points: DataFrame, box=DEFAULT_BOX, radius: float = LAMP_RADIUS) -> DataFrame:
-    """Lighting mode: main roads in the box, one feature per distinct (line, tags), with nearby lamps."""
-    feats = distinct_lines(lines_in_box(main_roads(lines), box))
-    lamps = _near_box_lamps(street_lamps(points), feats, radius)
+def _with_lamps(feats: DataFrame, lamps: DataFrame, radius: float) -> DataFrame:
+    """Distinct lines with ``lamps``, the places in degrees of the lamps near each; NULL if there are none."""
     near = lamps_near_lines(feats.select("fkey", "way"), "fkey", lamps, radius)
     lamp_pts = (near.join(lamps.select(F.col("osm_id").alias("lamp_id"), F.col("way").alias("lp")), "lamp_id")
                 .groupBy("fkey")
                 .agg(F.array_sort(F.array_distinct(F.collect_list(
                     geo.to_lonlat("lp", shift=True, digits=COORD_DIGITS)))).alias("lamps")))
-    return (feats.join(lamp_pts, "fkey", "left")
-            .select(F.col("tags")["lit"].alias("l"), *_label_cols(), _coords(), "lamps"))
+    return feats.join(lamp_pts, "fkey", "left")
+
+
+def lit_roads(lines: DataFrame, points: DataFrame, box=DEFAULT_BOX, radius: float = LAMP_RADIUS) -> DataFrame:
+    """Lighting mode: main roads in the box, one feature per distinct (line, tags), with nearby lamps."""
+    feats = distinct_lines(lines_in_box(main_roads(lines), box))
+    lamps = _near_box_lamps(street_lamps(points), feats, radius)
+    return _with_lamps(feats, lamps, radius).select(F.col("tags")["lit"].alias("l"), *_label_cols(), _coords(), "lamps")
 
 
 def crossings(lines: DataFrame, points: DataFrame, box=DEFAULT_BOX) -> DataFrame:
@@ -206,14 +209,13 @@ def legend(dictionary: DataFrame, mode: int, normalise: bool = False) -> DataFra
             .select("pos", "l", "colour"))
 
 
-def feature_json(features: DataFrame, mode: int) -> DataFrame:
-    """One GeoJSON Feature per row as JSON text (distributed; writable with ``write.text``)."""
-    geom_type = "Point" if mode == 4 else "LineString"
+def feature_column(mode: int) -> F.Column:
+    """The row of a map answer as a GeoJSON Feature in JSON text."""
     if mode == 4:
         geometry = F.struct(F.lit("Point").alias("type"),
                             F.array(F.round("p_lng", COORD_DIGITS), F.round("p_lat", COORD_DIGITS)).alias("coordinates"))
     else:
-        geometry = F.struct(F.lit(geom_type).alias("type"),
+        geometry = F.struct(F.lit("LineString").alias("type"),
                             F.transform("coords", lambda c: F.array(c["lon"], c["lat"])).alias("coordinates"))
     props = [F.col("l"), F.col("p_lat"), F.col("p_lng")]
     if mode == 3:
@@ -223,7 +225,12 @@ def feature_json(features: DataFrame, mode: int) -> DataFrame:
         props.append(pp.alias("pp"))
     feature = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"),
                        F.struct(*props).alias("properties"))
-    return features.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
+    return F.to_json(feature, {"ignoreNullFields": "false"})
+
+
+def feature_json(features: DataFrame, mode: int) -> DataFrame:
+    """One GeoJSON Feature per row as JSON text (distributed; writable with ``write.text``)."""
+    return features.select(feature_column(mode).alias("feature"))
 
 
 def feature_collection(lines: DataFrame, points: DataFrame, mode: int, box=DEFAULT_BOX) -> DataFrame:
@@ -259,6 +266,19 @@ def document_text(parts: DataFrame) -> str:
 
 # --------------------------------------------------------------- whole map
 
+def whole_map(lines: DataFrame, points: DataFrame, mode: int, radius: float = LAMP_RADIUS) -> DataFrame:
+    """The features of a map mode without a box: (way, l, feature), the line or its one point, value and GeoJSON text."""
+    if mode == 4:
+        kept = [part.filter(F.col("highway") == "crossing") for part in (lines, points)]
+        both = kept[0].select("way", "tags").unionByName(kept[1].select(F.array("way").alias("way"), "tags"))
+    elif mode == 3:
+        both = _with_lamps(distinct_lines(main_roads(lines)), street_lamps(points), radius)
+    else:
+        both = main_roads(lines)
+    shown = both.select("way", F.col("tags")[mode_key(mode)].alias("l"), *_label_cols(), _coords(), *["lamps"] * (mode == 3))
+    return shown.select("way", "l", feature_column(mode).alias("feature"))
+
+
 def label_points(lines: DataFrame) -> DataFrame:
     lp = geo.label_point("way")
     return lines.select("osm_id", lp["x"].alias("x"), lp["y"].alias("y"))
