@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadedits.functions.tags import has_watched_tag
-from roadedits.operators import changes, history, ledger, points, spatial
+from roadedits.operators import changes, current, history, ledger, points, spatial
 from roadedits.plans import contributions, refresh, reports, roads, tiles, towns
 from roadedits.schemas import HISTORY, HISTORY_COLUMNS
 from roadedits.sources.osc import parse_osc
@@ -303,6 +303,25 @@ def map_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return tiles.map_tiles(t.road_lines, t.road_points)
 
 
+def write_current_map(spark: SparkSession, folder: str, lines_path: str, points_path: str) -> None:
+    """Write the line and point tables that the map answers read, as the edit history has them now."""
+    t = Tables(spark, folder)
+    elements = stored(current.current_elements(t.edit_history), "elements")
+    nodes = current.current_nodes(elements, t.node_dump)
+    current.current_lines(elements, nodes).write.parquet(lines_path)
+    current.current_points(elements, nodes).write.parquet(points_path)
+
+
+def current_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The features of both tables that write_current_map makes, with the kind of element that each comes from."""
+    paths = scratch_dir(spark, "current-lines"), scratch_dir(spark, "current-points")
+    write_current_map(spark, folder, *paths)
+    lines, places = (spark.read.parquet(path) for path in paths)
+    columns = ["n_name", "osm_id", "highway", "tags", "way"]
+    return (lines.withColumn("n_name", F.lit("way")).select(columns)
+            .unionByName(places.withColumns({"n_name": F.lit("node"), "way": F.array("way")}).select(columns)))
+
+
 def town_lamp_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return towns.town_lamp_coverage(t.road_lines, t.road_points, t.area_polygons)
