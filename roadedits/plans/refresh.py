@@ -2,7 +2,8 @@
 
 The run keeps a calculation table (history versions with map points and
 whether their placement is final).  History rows that the table lacks are
-placed and appended to it, rows not yet final are placed again, and one flag
+placed and appended to it.  Rows not yet final and ways that new node versions
+move are placed again, so the table always equals one built afresh.  One flag
 table is built for all five reports:
 
 * every watched version with a point in the country or on its border,
@@ -55,19 +56,73 @@ def read_calc_table(spark: SparkSession, path: str | None) -> DataFrame | None:
         return None
 
 
-def place_pending(hist: DataFrame, dump: DataFrame, calc: DataFrame | None, late: str = "merge") -> DataFrame:
-    """Place the history rows that the calculation table lacks, and those whose placement isn't final.
+def _part(calc_path: str, name: str) -> str:
+    """A table that belongs to the calculation table and lies beside it."""
+    return f"{calc_path.rstrip('/')}-{name}"
+
+
+def read_placed(spark: SparkSession, calc_path: str) -> DataFrame | None:
+    """The calculation table as of the last run: every row with its newest points."""
+    calc, moves = read_calc_table(spark, calc_path), read_calc_table(spark, _part(calc_path, "moves"))
+    if calc is None or moves is None:
+        return calc
+    newest = moves.groupBy(*HISTORY_KEY).agg(F.max_by(F.struct("points", "point_is_set"), "run").alias("_m"))
+    replaced = [F.when(F.col("_m").isNotNull(), F.col("_m")[c]).otherwise(F.col(c)).alias(c) for c in ("points", "point_is_set")]
+    return calc.join(newest, HISTORY_KEY, "left").select(*CALC_COLUMNS[:-2], *replaced)
+
+
+def way_refs(hist: DataFrame) -> DataFrame:
+    """The way versions (id, version, ts) that each node (ref) can move."""
+    return hist.filter(F.col("n_name") == "way").select(F.explode(F.array_distinct("nodes")).alias("ref"), "id", "version", "ts")
+
+
+def moved_ways(refs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Keys of the way versions that newly landed node versions (id, ts) can move: those not younger than the node."""
+    newest = nodes.groupBy(F.col("id").alias("ref")).agg(F.max("ts").alias("_newest"))
+    return (refs.join(newest, "ref").filter(F.col("_newest") >= F.col("ts"))
+            .select(F.lit("way").alias("n_name"), "id", "version").distinct())
+
+
+def place_pending(hist: DataFrame, dump: DataFrame, calc: DataFrame | None, late: str = "merge",
+                  refs: DataFrame | None = None) -> DataFrame:
+    """Place the history rows that the calculation table lacks, and those whose placement can change.
 
     Without a table yet, every hist row is placed.  ``late="merge"`` takes
     every row the table lacks; ``"drop"`` only rows newer than all of its own.
+    Placed again are rows that aren't final and, with ``refs`` (see
+    :func:`way_refs`), the ways that the rows taken move.
     """
     if calc is None:
         return hist_points(hist, dump, CALC_COLUMNS)
-    promoted = promote(hist, calc, late).select(*HISTORY_KEY)
-    pending = calc.filter(~F.col("point_is_set")).select(*HISTORY_KEY).unionByName(promoted)
+    promoted = promote(hist, calc, late)
+    pending = calc.filter(~F.col("point_is_set")).select(*HISTORY_KEY).unionByName(promoted.select(*HISTORY_KEY))
+    if refs is not None:
+        pending = pending.unionByName(moved_ways(refs, promoted.filter(F.col("n_name") == "node")))
     return hist_points(hist, dump, CALC_COLUMNS, targets=hist.join(pending, HISTORY_KEY, "left_semi"))
 
 
+def keep_placed(placed: DataFrame, hist: DataFrame, calc_path: str) -> DataFrame:
+    """Store the rows of one run in the calculation table and return the whole table.
+
+    All tables are only appended to.  The new rows come last: until they are
+    there, a repeated run finds the same ways to move.
+    """
+    spark, known = placed.sparkSession, read_placed(placed.sparkSession, calc_path)
+    added = placed
+    if known is not None:
+        before = known.select(*HISTORY_KEY, F.col("points").alias("_before"))
+        moves = read_calc_table(spark, _part(calc_path, "moves"))
+        last = (moves.agg(F.max("run")).first()[0] or 0) if moves is not None else 0
+        changed = placed.join(before, HISTORY_KEY).filter(~F.col("points").eqNullSafe(F.col("_before")))
+        changed = stored(changed.select(*HISTORY_KEY, "points", "point_is_set", F.lit(last + 1).alias("run")), "moves")
+        if not changed.isEmpty():
+            changed.write.mode("append").parquet(_part(calc_path, "moves"))
+        added = placed.join(known.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
+    way_refs(hist.join(added.select(*HISTORY_KEY), HISTORY_KEY, "left_semi")).write.mode("append").parquet(_part(calc_path, "refs"))
+    added.select(*CALC_COLUMNS).write.mode("append").parquet(calc_path)
+    return read_placed(spark, calc_path)
+
+
 def flag_table(calc: DataFrame, polygons: DataFrame, since=reports.CONTEST_START,
                split: bool = False) -> DataFrame:
     """Watched versions touching the country with touch flags, a contest mark and contest flags."""
@@ -133,22 +188,20 @@ def nightly_refresh(spark: SparkSession, history: DataFrame, dump: DataFrame, po
     ``history`` is the landed change log, deduplicated once here and stored,
     since placement reads it in many branches.  With ``calc_path`` only rows
     that the calculation table there lacks (see ``late`` of
-    :func:`place_pending`) are appended to it; nothing in it is rewritten, so
-    a run that breaks off can simply be repeated.  Its rows with
-    ``point_is_set`` false hold the points of the run that added them, and
-    every run places them anew for its reports.  Without ``calc_path`` all
+    :func:`place_pending`) are appended to it.  Rows that got other points,
+    because a node moved or a member landed late, go to a table beside it
+    (:func:`read_placed` reads both).  Nothing is rewritten, so a run that breaks
+    off can simply be repeated.  Without ``calc_path`` all
     rows are placed, for this run only.  ``split`` (default: decided from the
     history's id column) cuts very long element sequences over several tasks.
     """
     if split is None:
         split = has_hot_key(history.select("id"), ["id"])
     hist = stored(dedupe_history(history), "hist")
-    known = read_calc_table(spark, calc_path)
-    calc = placed = stored(place_pending(hist, dump, known, late), "placed")
+    known = read_placed(spark, calc_path) if calc_path else None
+    refs = read_calc_table(spark, _part(calc_path, "refs")) if calc_path else None
+    calc = stored(place_pending(hist, dump, known, late, refs), "placed")
     if calc_path:
-        added = placed if known is None else placed.join(known.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
-        added.select(*CALC_COLUMNS).write.mode("append").parquet(calc_path)
-        final = spark.read.parquet(calc_path).filter("point_is_set").select(*CALC_COLUMNS)
-        calc = final.unionByName(placed.filter(~F.col("point_is_set")))
+        calc = keep_placed(calc, hist, calc_path)
     flags = stored(flag_table(calc, polygons, since, split), "flags")
     return reports_from_flags(flags, polygons, participants)

@@ -53,5 +53,21 @@ def test_incremental_refresh_matches_a_fresh_build(spark, data_dir, tmp_folder,
     fresh = refresh.place_pending(hist, t.node_dump, None).join(new_rows.select(*keys), keys, "left_semi")
     assert rows_of(new_rows) == rows_of(fresh.select(*new_rows.columns))
     assert later["report_days"].count() > 0
+    moves = spark.read.parquet(f"{calc_path}-moves")
+    moved = moves.count()
+    if late == "merge":
+        # rows placed in the first run follow the nodes that landed in the second
+        build = refresh.place_pending(hist, t.node_dump, None)
+        assert rows_of(refresh.read_placed(spark, calc_path).select(build.columns)) == rows_of(build)
+        # and only those whose points changed are listed
+        first = calc.select(*keys, F.col("points").alias("first"))
+        assert moves.join(first, keys).filter(~F.col("points").eqNullSafe(F.col("first"))).count() == moved > 0
     run(t.edit_history)
     assert spark.read.parquet(calc_path).count() == calc.count()
+    assert spark.read.parquet(f"{calc_path}-moves").count() == moved
+
+
+def test_only_older_ways_of_a_node_move(spark):
+    refs = spark.createDataFrame([(1, 10, 1, 5), (1, 10, 2, 9), (2, 11, 1, 5)], "ref long, id long, version int, ts int")
+    nodes = spark.createDataFrame([(1, 3), (1, 7), (3, 9)], "id long, ts int")
+    assert [tuple(r) for r in refresh.moved_ways(refs, nodes).collect()] == [("way", 10, 1)]
