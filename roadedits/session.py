@@ -75,15 +75,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+def written(df: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as a table in a fresh folder below the checkpoint root and read it back.
 
-    The folder is removed when the session's JVM ends.
+    ``options`` go to the Parquet writer.  The folder is removed when the
+    session's JVM ends.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
