@@ -34,10 +34,12 @@ ENDS = byte_class(b".,;:!?\n\v\f\r")
 BETWEEN = ENDS | byte_class(b" \t")
 # Bits of the bitmap of frequent phrases, of which Spark aggregates 32,768 at a time.
 BITS = 1 << 26
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 RELATION = "lang array<string>, phrase array<string>, n array<int>, place binary, entry binary"
 # Rows of a relation that a task reads at once; they are large.
-ROWS = 8
+ROWS = 4
+# The writer looks after every row whether a page or row group is full, not only after 100.
+SMALL_PAGES = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size": str(16 << 20)}
 
 
 def _texts(data: np.ndarray, member: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -62,7 +64,7 @@ def _written(df: DataFrame, purpose: str) -> DataFrame:
     try:
         for key in before:
             conf.set(key, ROWS)
-        return written(df, purpose)
+        return written(df, purpose, SMALL_PAGES)
     finally:
         for key, value in before.items():
             conf.set(key, value)
@@ -148,7 +150,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
             yield from words(batch["text"], batch["lang"])
 
     texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    relation = written(texts.mapInArrow(split, RELATION), "words")
+    relation = written(texts.mapInArrow(split, RELATION), "words", SMALL_PAGES)
     counts = _written(_count(relation), "word-counts")
     total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     found = [counts.where(F.col("n") >= least)]
