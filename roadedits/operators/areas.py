@@ -1,4 +1,4 @@
-"""Areas from boundary ways that come in any order and direction.
+"""Areas from boundary ways that come in any order and direction, and the zoom boxes of areas.
 
 Each area's ways are joined end to end into closed rings, and holes are given to
 the ring around them.  Boundaries that can't close are reported with the places
@@ -13,7 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadedits.functions import geo
@@ -144,3 +144,24 @@ def assemble_areas(ways: DataFrame) -> DataFrame:
     sound = ways.join(state.where((F.size("gaps") == 0) & ~F.col("crossed")).select("osm_id"), "osm_id")
     areas = sound.select("osm_id", F.col("way.x").alias("x"), F.col("way.y").alias("y")).groupBy("osm_id").applyInPandas(build, f"osm_id bigint, {RINGS}")
     return state.join(areas, "osm_id", "left").select("osm_id", "gaps", "crossed", "way", "way_area")
+
+
+def area_boxes(areas: DataFrame) -> DataFrame:
+    """The zoom box (osm_id, west, south, east, north) of areas in degrees, also across the 180th meridian.
+
+    ``areas`` has osm_id and way, polygons of rings of ``struct<lon, lat>``; all
+    rows of an osm_id count.  West and east are the ends of the shortest arc
+    that holds all longitudes: it leaves out the widest gap between two
+    neighbours on the circle.  West lies from 0 to 360, and east is never below it.
+    """
+    corners = areas.select("osm_id", F.explode(F.flatten(F.flatten("way"))).alias("p"))
+    heights = corners.groupBy("osm_id").agg(F.min("p.lat").alias("south"), F.max("p.lat").alias("north"))
+    circle = Window.partitionBy("osm_id").orderBy("lon")
+    after, first = F.lead("lon").over(circle), F.min("lon").over(circle)
+    # the arc that starts after the gap east of a longitude, and ends there
+    arcs = (corners.select("osm_id", F.col("p.lon").alias("lon")).distinct()
+            .select("osm_id", F.coalesce(after, first).alias("west"), F.when(after.isNull(), F.col("lon") - first)
+                    .otherwise(F.col("lon") + 360 - after).alias("length"))
+            .withColumn("west", F.when(F.col("west") < 0, F.col("west") + 360).otherwise(F.col("west"))))
+    best = arcs.groupBy("osm_id").agg(F.min(F.struct("length", "west")).alias("a"))
+    return best.join(heights, "osm_id").select("osm_id", F.col("a.west").alias("west"), "south", (F.col("a.west") + F.col("a.length")).alias("east"), "north")

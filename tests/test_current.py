@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadedits.functions import geo
 from roadedits.operators import current
-from roadedits.operators.areas import assemble_areas
+from roadedits.operators.areas import area_boxes, assemble_areas
 
 POINT = "struct<x: double, y: double>"
 
@@ -77,3 +77,18 @@ def test_areas_from_shuffled_ways(ways):
 
 def test_no_ways_give_no_areas(ways):
     assert assemble_areas(ways[2].where(F.col("osm_id") == 6)).count() == 0
+
+
+def test_boxes_across_the_date_line(spark):
+    def boxes(shift):
+        turned = lambda lon: (lon + shift + 180) % 360 - 180
+        shapes = [(1, [10.0, 30.0, 25.0]), (1, [50.0]), (2, [-100.0, 100.0, 170.0]), (3, [7.0]), (4, [-170.0, 0.0, 100.0])]
+        rows = [(i, [[[(turned(lon), float(k)) for k, lon in enumerate(lons)]]]) for i, lons in shapes]
+        df = spark.createDataFrame(rows + [(5, [])], "osm_id long, way array<array<array<struct<lon: double, lat: double>>>>")
+        return {r.osm_id: (r.west, r.south, r.east, r.north) for r in area_boxes(df).collect()}
+
+    assert boxes(0) == {1: (10, 0, 50, 2), 2: (100, 0, 260, 2), 3: (7, 0, 7, 0), 4: (0, 0, 190, 2)}
+    for shift in (140, -77):
+        for i, (west, south, east, north) in boxes(shift).items():
+            before = boxes(0)[i]
+            assert (west - before[0] - shift) % 360 == 0 and east - west == before[2] - before[0] and (south, north) == before[1::2]
