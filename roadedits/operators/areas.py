@@ -61,6 +61,23 @@ def crossed_boundaries(ways: DataFrame) -> DataFrame:
     return cells.where(meets).select("osm_id").distinct()
 
 
+def simple_rings(walk: list[tuple]) -> list[np.ndarray]:
+    """Cut a closed walk in two wherever it comes back to one of its points."""
+    rings, path, place = [], [], {}
+    for point in walk:
+        if point in place:
+            start = place[point]
+            if len(path) - start > 2:
+                rings.append(np.array(path[start:] + [point]))
+            for passed in path[start + 1:]:
+                del place[passed]
+            del path[start + 1:]
+        else:
+            place[point] = len(path)
+            path.append(point)
+    return rings
+
+
 def join_ways(ways: list[np.ndarray]) -> list[np.ndarray]:
     """Closed rings from ways whose ends all meet; a ring that comes back to one of its points is cut in two there."""
     at_end = defaultdict(list)
@@ -81,18 +98,7 @@ def join_ways(ways: list[np.ndarray]) -> list[np.ndarray]:
             way = ways[k]
             points = [tuple(p) for p in way]
             walk += (points if points[0] == walk[-1] else points[::-1])[1:]
-        path, place = [], {}
-        for point in walk:
-            if point in place:
-                start = place[point]
-                if len(path) - start > 2:
-                    rings.append(np.array(path[start:] + [point]))
-                for passed in path[start + 1:]:
-                    del place[passed]
-                del path[start + 1:]
-            else:
-                place[point] = len(path)
-                path.append(point)
+        rings += simple_rings(walk)
     return rings
 
 
