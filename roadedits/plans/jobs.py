@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadedits.functions.tags import has_watched_tag
-from roadedits.operators import changes, current, history, ledger, points, spatial
+from roadedits.operators import changes, current, history, ledger, overlay, points, spatial
 from roadedits.plans import contributions, refresh, reports, roads, tiles, towns
 from roadedits.schemas import HISTORY, HISTORY_COLUMNS
 from roadedits.sources.osc import parse_osc
@@ -129,6 +129,12 @@ def build_places(spark: SparkSession, folder: str) -> DataFrame:
     return roads.build_places(Tables(spark, folder).area_polygons)
 
 
+def merged_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The parts of every administrative area as one shape, and its true size."""
+    merged = overlay.merge_areas(Tables(spark, folder).area_polygons.where("boundary = 'administrative'"))
+    return merged.select("osm_id", F.col("way_area").alias("area"), "way")
+
+
 def country_within(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return spatial.country_filter(_hist_points(t), t.area_polygons, "within").select("n_name", "id", "version")
