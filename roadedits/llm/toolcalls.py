@@ -1,8 +1,8 @@
 """Tool calls of conversations, joined to their results, ordered, checked and written as canonical JSON.
 
 An assistant message may hold calls, ``{"tool_calls": [{"id", "name",
-"arguments", "after"}]}``, where ``after`` names a call whose result this one
-needs.  A tool message holds a result, ``{"tool_call_id", "content"}``.
+"arguments", "after"}]}``, where ``after`` names the call, or lists the calls, whose
+results this one needs.  A tool message holds a result, ``{"tool_call_id", "content"}``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from roadedits.session import written
 
-CALLS = "tool_calls array<struct<id: string, name: string, after: string, arguments: variant>>"
+CALLS = "tool_calls array<struct<id: string, name: string, after: variant, arguments: variant>>"
 RESULT = "tool_call_id string, content variant"
 
 
@@ -26,7 +26,10 @@ def calls_and_results(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     asked = (messages.where("role = 'assistant'").select("conv_id", "turn", F.from_json("text", CALLS).alias("j"))
              .select("conv_id", "turn", F.explode("j.tool_calls").alias("c"))
-             .select("conv_id", "turn", "c.id", "c.name", "c.after", F.to_json("c.arguments").alias("arguments")))
+             .select("conv_id", "turn", "c.id", "c.name", F.expr("""
+                 array_sort(array_distinct(array_compact(coalesce(
+                     try_variant_get(c.after, '$', 'array<string>'), array(try_variant_get(c.after, '$', 'string'))))))""").alias("after"),
+                     F.to_json("c.arguments").alias("arguments")))
     given = (messages.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", RESULT).alias("j"))
              .select("conv_id", F.col("turn").alias("result_turn"), F.col("j.tool_call_id").alias("id"),
                      F.to_json("j.content").alias("content")))
@@ -46,36 +49,39 @@ def first_results(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def needed_calls(calls: DataFrame) -> DataFrame:
-    """The call that each one comes after: (conv_id, call, up), both (id, number).
+    """The calls that each one comes after: (conv_id, call, up), both (id, number).
 
-    Of calls that share the identifier it is the last one before, or else the
+    Of calls that share an identifier it is the last one before, or else the
     first one that follows.
     """
-    named = calls.select("conv_id", F.col("id").alias("after"), F.col("number").alias("up"), F.col("turn").alias("up_turn"))
-    ahead = F.expr("coalesce(up_turn < turn or up_turn = turn and after <> id, false)")
-    return (calls.join(named, ["conv_id", "after"]).groupBy("conv_id", "id", "number")
-            .agg(F.min(F.struct((~ahead).alias("later"), F.abs(F.col("turn") - F.col("up_turn")).alias("apart"), "up", "after")).alias("m"))
-            .select("conv_id", F.struct("id", "number").alias("call"), F.struct(F.col("m.after").alias("id"), F.col("m.up").alias("number")).alias("up")))
+    named = calls.select("conv_id", F.col("id").alias("need"), F.col("number").alias("up"), F.col("turn").alias("up_turn"))
+    ahead = F.expr("coalesce(up_turn < turn or up_turn = turn and need <> id, false)")
+    return (calls.withColumn("need", F.explode("after")).join(named, ["conv_id", "need"]).groupBy("conv_id", "id", "number", "need")
+            .agg(F.min(F.struct((~ahead).alias("later"), F.abs(F.col("turn") - F.col("up_turn")).alias("apart"), "up")).alias("m"))
+            .select("conv_id", F.struct("id", "number").alias("call"), F.struct(F.col("need").alias("id"), F.col("m.up").alias("number")).alias("up")))
 
 
 def depths(calls: DataFrame) -> DataFrame:
-    """How many calls stand ahead of each one in its chain: (conv_id, id, number, depth); NULL for chains without a start.
+    """The longest chain of calls ahead of each one: (conv_id, id, number, depth); NULL where it has no start.
 
-    Every call points to the one it comes after.  Each round doubles the
-    distance of the pointers, so a chain of n calls takes log(n) rounds.
+    Each round doubles the steps of the links between calls, until no call has
+    another one that far ahead.  The lengths are then put together from the
+    longest steps down, so a chain of n calls takes about 2 log(n) rounds.  A call
+    with as many steps ahead as its conversation has calls goes round in circles.
     """
-    state = (calls.select("conv_id", F.struct("id", "number").alias("call")).join(needed_calls(calls), ["conv_id", "call"], "left")
-             .withColumn("depth", F.col("up").isNotNull().cast("int")))
-    left = None
-    while True:
-        state = written(state, "depths")
-        waiting = state.where("up is not null").count()
-        if waiting in (0, left):  # what no longer shrinks goes round in circles
-            return state.select("conv_id", "call.*", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
-        left = waiting
-        above = state.select("conv_id", F.col("call").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        state = state.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "call", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+    most = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    steps = [written(needed_calls(calls), "steps")]
+    while 2 ** (len(steps) - 1) < most and not steps[-1].isEmpty():
+        on = steps[-1].select("conv_id", F.col("call").alias("up"), F.col("up").alias("next"))
+        steps.append(written(steps[-1].join(on, ["conv_id", "up"]).select("conv_id", "call", F.col("next").alias("up")).distinct(), "steps"))
+    circular = steps.pop().select("conv_id", "call").distinct()
+    every = calls.select("conv_id", F.struct("id", "number").alias("call"))
+    state = every.join(circular, ["conv_id", "call"], "left_anti").select("conv_id", "call", F.col("call").alias("at"), F.lit(0).alias("depth"))
+    for k, links in reversed(list(enumerate(steps))):
+        ahead = links.select("conv_id", F.col("call").alias("at"), "up")
+        moved = state.join(ahead, ["conv_id", "at"]).select("conv_id", "call", F.col("up").alias("at"), (F.col("depth") + 2 ** k).alias("depth")).distinct()
+        state = written(moved.unionByName(state.join(moved, ["conv_id", "call"], "left_anti")), "depths")
+    return every.join(state.select("conv_id", "call", "depth").distinct(), ["conv_id", "call"], "left").select("conv_id", "call.*", "depth")
 
 
 def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:

@@ -33,6 +33,20 @@ def test_tool_calls_whose_identifiers_start_again(spark):
     assert sorted((x.turn, x.depth, x.result_turn, json.loads(x.exchange)["result"]) for x in got) == [(1, 0, 2, "one"), (3, 1, None, None), (5, 2, 6, "three")]
 
 
+def test_calls_that_need_several_results(spark):
+    # conversations made up for the test: a diamond with a longer side, a circle with a call behind it, and a long chain
+    needs = {1: {"a": None, "b": ["a"], "c": "a", "d": ["c"], "e": ["b", "d", "b", None, "nobody"]},
+             2: {"p": ["r"], "q": ["p"], "r": ["q", "s"], "s": [], "t": ["s", "p"], "u": ["u"]},
+             3: {f"n{k}": [f"n{k - 1}", f"n{k - 3}"] for k in range(21)}}
+    rows = [(conv, turn, "assistant", json.dumps({"tool_calls": [{"id": id, "name": "find", "after": after, "arguments": {}}]}))
+            for conv, calls in needs.items() for turn, (id, after) in enumerate(calls.items())]
+    tools = spark.createDataFrame([("find", "n", "integer", False)], "tool string, parameter string, type string, required boolean")
+    got = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tools).collect()
+    assert {(x.conv_id, x.call_id): x.depth for x in got} == {
+        **{(1, id): depth for id, depth in zip("abcde", (0, 1, 1, 2, 3))}, **{(2, id): None for id in "pqrtu"}, (2, "s"): 0, **{(3, f"n{k}"): k for k in range(21)}}
+    assert len(got) == sum(map(len, needs.values()))
+
+
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad", "evil.com", "add", day(5)), ("bad", "EVIL.com", "remove", day(10)), ("bad", "evil.com", "add", day(20)), ("ads", "x.evil.com", "add", day(1)),
