@@ -38,6 +38,16 @@ def test_late_versions_correct_their_neighbours(spark, tmp_folder):
     assert any(corrections.values())
 
 
+def test_files_of_one_batch_count_one_by_one(spark, tmp_folder):
+    """The second file overturns a flag of the first; later copies of a version change nothing."""
+    landed = [(1, 1, {"lit": "a"}), (1, 3, {"lit": "b"}), (2, 2, {"lit": "b"}), (3, 2, {"lit": "c"}), (4, 4, {"name": "x"}), (5, 4, {"lit": "c"})]
+    rows = [dict(n_name="way", id=7, version=version, ts=TIME, file_seq=file, tags=tags) for file, version, tags in landed]
+    history_df(spark, rows[::-1]).repartition(6).write.parquet(f"{tmp_folder}/landed")
+    start_corrected_flags(spark, f"{tmp_folder}/landed", HISTORY, f"{tmp_folder}/log", f"{tmp_folder}/progress", files_per_batch=9).awaitTermination()
+    found = latest_flags(spark.read.parquet(f"{tmp_folder}/log"))
+    assert {r.version: (r.lit_chng, r.corrections) for r in found.collect()} == {1: (1, 0), 2: (1, 0), 3: (0, 1)}
+
+
 def test_late_versions_of_one_batch_follow_file_order(spark, tmp_folder):
     landed = [(1, 1, {"lit": "a"}), (2, 3, {"lit": "b"}), (3, 2, {"lit": "c"}), (4, 3, {"lit": "z"}), (5, 4, {"lit": "b"})]
     rows = [dict(n_name="way", id=7, version=version, ts=TIME, file_seq=file, tags=tags) for file, version, tags in landed]
