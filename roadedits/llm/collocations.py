@@ -7,23 +7,30 @@ longer phrases; these are counted by group, and only occurrences of frequent
 groups are extended further.
 
 A relation is a table with a row for each block of texts: its distinct phrases
-with their counts, and for every occurrence its place and its phrase.  Words are
-compared as text, never by hash.  The semi-join with frequent phrases goes
-through a bitmap of fixed size: phrases that it lets pass by mistake are counted
-like all others and fall out then, so results are exact at any size.
+with their counts, and for every occurrence its place and its phrase.  The semi-join with
+frequent phrases goes through a bitmap of fixed size.
+
+Most longer phrases are rare, and their texts would take several times the room
+of the input.  Their occurrences are therefore counted by a short hash first
+(Park, Chen and Yu, 1995), and only phrases whose hash is frequent become part of
+the next relation.  Phrases that a bitmap or a hash lets pass by mistake are
+counted as text like all others and fall out then, so results are exact at any
+size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadedits.llm.textblocks import blocks, byte_class, lower_ascii, runs, span_hashes
+from roadedits.llm.textblocks import BASE, blocks, byte_class, lower_ascii, mix, runs, span_hashes
 from roadedits.session import written
 
 LEAST = 100
@@ -36,6 +43,12 @@ BETWEEN = ENDS | byte_class(b" \t")
 BITS = 1 << 26
 BLOCK = 1 << 19
 RELATION = "lang array<string>, phrase array<string>, n array<int>, place binary, entry binary"
+# Hashes of 32 bits are counted in so many ranges, each by one task.
+RANGES = 512
+RANGE = (1 << 32) // RANGES
+TALLY = "range int, size int, hash binary, n binary"
+# Occurrences that a task collects before it counts their hashes.
+HELD = 1 << 23
 # Rows of a relation that a task reads at once; they are large.
 ROWS = 4
 # The writer looks after every row whether a page or row group is full, not only after 100.
@@ -57,17 +70,17 @@ def _relation(lang: pa.Array, phrase: pa.Array, place: np.ndarray, groups: np.nd
     return pa.RecordBatch.from_arrays(lists + packed, ["lang", "phrase", "n", "place", "entry"])
 
 
-def _written(df: DataFrame, purpose: str) -> DataFrame:
-    """As :func:`written`, for what is made from a relation: a few of its rows are read at a time."""
-    conf = df.sparkSession.conf
-    before = {key: conf.get(key) for key in ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")}
+@contextmanager
+def _few_rows(spark: SparkSession) -> Iterator[None]:
+    """What runs inside reads a few rows of a relation at a time."""
+    before = {key: spark.conf.get(key) for key in ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")}
     try:
         for key in before:
-            conf.set(key, ROWS)
-        return written(df, purpose, SMALL_PAGES)
+            spark.conf.set(key, ROWS)
+        yield
     finally:
         for key, value in before.items():
-            conf.set(key, value)
+            spark.conf.set(key, value)
 
 
 def words(texts: pa.Array, langs: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -88,43 +101,75 @@ def words(texts: pa.Array, langs: pa.Array) -> Iterator[pa.RecordBatch]:
         yield _relation(lang.dictionary.take(pa.array(of_lang)), word.dictionary.take(pa.array(of_word)), place, groups)
 
 
-def _bits(lang: pa.Array, phrase: pa.Array) -> np.ndarray:
-    """The place of each phrase in the bitmap."""
+def _hashes(lang: pa.Array, phrase: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each phrase in its language."""
     joined = pc.binary_join_element_wise(lang, phrase, " ")
     out = [span_hashes(data, offsets[:-1], offsets[1:]) for _, _, data, offsets in blocks(joined)]
-    return (np.concatenate(out) % np.uint64(BITS)).astype(np.int64) if out else np.zeros(0, np.int64)
+    return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def longer(row: dict[str, pa.Scalar], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bits of the hashes are set in a packed bitmap."""
+    bit = hashes & hashes.dtype.type(BITS - 1)
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _adjacent(row: dict[str, pa.Scalar], frequent: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join a row of a relation with itself at adjacent places: phrases with one word more.
 
     Both the phrase without its last word and that without its first have to
-    be frequent, which ``frequent``, a packed bitmap, tells.
+    be frequent, which ``frequent``, a packed bitmap, tells.  Returns for each
+    occurrence its place, those two phrases, and a 32-bit hash.
     """
-    lang, phrase = row["lang"].values, row["phrase"].values
     size = 4 * pc.sum(row["n"].values).as_py()
     steps, entry = (np.frombuffer(pa.decompress(row[name].as_buffer(), size, "zstd"), "<i4") for name in ("place", "entry"))
-    place = np.cumsum(steps)
-    bit = _bits(lang, phrase)
-    passes = (frequent[bit >> 3] >> (bit & 7) & 1).astype(bool)[entry]
+    place, hashes = np.cumsum(steps), _hashes(row["lang"].values, row["phrase"].values)
+    passes = _marked(frequent, hashes)[entry]
     place, entry = place[passes], entry[passes]
     left = np.flatnonzero(place[1:] == place[:-1] + 1)
-    if not len(left):
+    before, after = entry[left], entry[left + 1]
+    return place[left], before, after, (mix(hashes[before] * np.uint64(BASE) + hashes[after]) >> np.uint64(32)).astype(np.uint32)
+
+
+def longer(row: dict[str, pa.Scalar], frequent: np.ndarray, likely: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The phrases with one word more than those of a row, if the bitmap ``likely`` has their hashes."""
+    place, before, after, hashes = _adjacent(row, frequent)
+    passes = _marked(likely, hashes)
+    if not passes.any():
         return
-    group, groups = np.unique(entry[left].astype(np.int64) * len(phrase) + entry[left + 1], return_inverse=True)
+    lang, phrase = row["lang"].values, row["phrase"].values
+    group, groups = np.unique(before[passes].astype(np.int64) * len(phrase) + after[passes], return_inverse=True)
     before, after = (pa.array(x) for x in np.divmod(group, len(phrase)))
     last_word = pc.replace_substring_regex(phrase.take(after), "^.* ", "")
-    yield _relation(lang.take(before), pc.binary_join_element_wise(phrase.take(before), last_word, " "), place[left], groups)
+    yield _relation(lang.take(before), pc.binary_join_element_wise(phrase.take(before), last_word, " "), place[passes], groups)
 
 
-def _bitmap(frequent: DataFrame) -> np.ndarray:
-    """Mark frequent phrases in a packed bitmap of BITS bits, built by Spark in parts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_bits(batch["lang"], batch["phrase"]))], ["bit"])
+def _packed(values: np.ndarray) -> bytes:
+    """Small 32-bit numbers, compressed with their equal upper bytes side by side."""
+    return pa.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def _tally(hashes: list[np.ndarray], least: int) -> pa.RecordBatch:
+    """Count equal hashes, up to ``least``; one row for each range of hashes."""
+    every = np.sort(np.concatenate(hashes))
+    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    n = np.minimum(np.diff(first, append=len(every)), least)
+    every = every[first].astype(np.int64)
+    cuts = np.searchsorted(every, np.arange(RANGES + 1) * RANGE)
+    rows = [(k, b - a, _packed(np.diff(every[a:b], prepend=k * RANGE)), _packed(n[a:b]))
+            for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if a < b]
+    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["range", "size", "hash", "n"])
+
 
-    parts = (frequent.select("lang", "phrase").mapInArrow(run, "bit bigint")
-             .groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("part"))
+def _bitmap(bits: DataFrame) -> np.ndarray:
+    """A packed bitmap of BITS bits with those of the column ``bit`` set, built by Spark in parts."""
+    parts = (bits.groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("part"))
              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit + 1))").alias("bits")))
     out = np.zeros((BITS // 32768, 4096), np.uint8)
     for row in parts.collect():
@@ -132,6 +177,47 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def _frequent(phrases: DataFrame) -> np.ndarray:
+    """Mark frequent phrases in a bitmap."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = _hashes(batch["lang"], batch["phrase"]) % np.uint64(BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(bits.astype(np.int64))], ["bit"])
+
+    return _bitmap(phrases.select("lang", "phrase").mapInArrow(run, "bit bigint"))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield {name: batch[name][i] for name in batch.schema.names}
+
+
+def _likely(relation: DataFrame, frequent: Broadcast, least: int) -> np.ndarray:
+    """Mark the hashes that phrases with one word more have ``least`` times or more, in a bitmap."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in _rows(batches):
+            held.append(_adjacent(row, frequent.value)[-1])
+            size += len(held[-1])
+            if size >= HELD:
+                yield _tally(held, least)
+                held, size = [], 0
+        if size:
+            yield _tally(held, least)
+
+    def add(tallies: pa.Table) -> pa.Table:
+        # hash and count in one number, to sort both at once
+        every = np.sort(np.concatenate([np.cumsum(_unpacked(steps, size), dtype=np.uint64) << np.uint64(32) | _unpacked(n, size)
+                                        for size, steps, n in zip(tallies["size"].to_pylist(), tallies["hash"], tallies["n"])]))
+        hashes, n = every >> np.uint64(32), (every & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        bits = hashes[first][np.add.reduceat(n, first) >= least].astype(np.int64) + tallies["range"][0].as_py() * RANGE
+        return pa.table({"bit": pa.array(bits % BITS, pa.int64())})
+
+    return _bitmap(relation.mapInArrow(tally, TALLY).groupBy("range").applyInArrow(add, "bit bigint"))
+
+
 def _count(relation: DataFrame) -> DataFrame:
     """Count the occurrences of every phrase (lang, phrase, n) over all blocks."""
     each = relation.select(F.explode(F.arrays_zip("lang", "phrase", "n")).alias("e"))
@@ -151,19 +237,23 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
 
     texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     relation = written(texts.mapInArrow(split, RELATION), "words", SMALL_PAGES)
-    counts = _written(_count(relation), "word-counts")
+    with _few_rows(spark):
+        counts = written(_count(relation), "word-counts")
     total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     found = [counts.where(F.col("n") >= least)]
     for size in range(2, longest + 1):
-        sent = spark.sparkContext.broadcast(_bitmap(found[-1]))
-
-        def extend(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(len(batch)):
-                    yield from longer({name: batch[name][i] for name in batch.schema.names}, sent.value)
-
-        relation = _written(relation.mapInArrow(extend, RELATION), f"phrases-{size}")
-        found.append(_written(_count(relation).where(F.col("n") >= least), f"frequent-{size}"))
+        frequent = spark.sparkContext.broadcast(_frequent(found[-1]))
+        with _few_rows(spark):
+            likely = spark.sparkContext.broadcast(_likely(relation, frequent, least))
+
+            def extend(batches: Iterator[pa.RecordBatch], frequent=frequent, likely=likely) -> Iterator[pa.RecordBatch]:
+                for row in _rows(batches):
+                    yield from longer(row, frequent.value, likely.value)
+
+            relation = relation.mapInArrow(extend, RELATION)
+            if size < longest:
+                relation = written(relation, f"phrases-{size}", SMALL_PAGES)
+            found.append(written(_count(relation).where(F.col("n") >= least), f"frequent-{size}"))
     every = found[0].withColumn("size", F.lit(1))
     for size, phrases in enumerate(found[1:], 2):
         every = every.union(phrases.withColumn("size", F.lit(size)))

@@ -2,10 +2,12 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 from texts import prose
 
 from roadedits.llm import jobs
-from roadedits.llm.collocations import collocations
+from roadedits.llm.collocations import BITS, _likely, collocations, longer, words
 from roadedits.llm.lines import keep_lines, line_bitmaps
 
 
@@ -42,6 +44,14 @@ def test_collocations_equal_brute_force(spark, odd_rows):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_rare_phrases_are_not_stored(spark):
+    (relation,) = words(pa.array(["new york new york new york. old town"]), pa.array(["en"]))
+    every = np.full(BITS // 8, 255, np.uint8)
+    likely = _likely(spark.createDataFrame(pa.Table.from_batches([relation])), spark.sparkContext.broadcast(every), 3)
+    (found,) = longer({name: relation[name][0] for name in relation.schema.names}, every, likely)
+    assert found["phrase"].to_pylist() == [["new york"]]
+
+
 def test_collocation_scores_are_exact_beyond_64_bits(spark):
     assert spark.sql("select (cast(9e12 as decimal(18,0)) * cast(99999999999999999 as decimal(19,0))) div (cast(9e12 as decimal(18,0)) * "
                      "cast(7 as decimal(18,0)))").first()[0] == 99999999999999999 // 7
