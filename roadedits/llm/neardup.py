@@ -36,6 +36,8 @@ BLOCK_TEXTS, BLOCK_SHINGLES = 4096, 1 << 20
 TILE = 512
 # Arrivals drawn at once; it has no influence on the result.
 DRAWS = 1 << 16
+# Bits of the bitmap that tells which rows a join can need, and of each part of it, as Spark aggregates them.
+BITS, PART_BITS = 1 << 26, 1 << 15
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,6 +129,21 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["doc_id", "shingles"])
 
 
+def _narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``column`` has a value of ``wanted``, and a few others, so that a join with it shuffles less.
+
+    Every task gets the hashes of the wanted values as a bitmap of fixed size.
+    """
+    place = F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(BITS))
+    part, bit = F.floor(place / PART_BITS).alias("_part"), (place % PART_BITS).alias("_bit")
+    # dealt out first, so that a part of the bitmap is made once and not by every task
+    bitmap = (wanted.select(part, bit).repartition("_part").groupBy("_part")
+              .agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = "int(conv(hex(substring(_bits, int(_bit div 8) + 1, 1)), 16, 10))"
+    return (rows.select("*", part, bit).join(F.broadcast(bitmap), "_part")
+            .where(f"getbit({byte}, int(_bit % 8)) = 1").select(rows.columns))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the Jaccard similarity."""
     common = F.size(F.array_intersect("sa", "sb"))
@@ -139,7 +156,7 @@ def _shared(keys: DataFrame) -> DataFrame:
     """The rows (key, ...) of buckets with more than one text."""
     # written, so that the join deals out its rows anew and can split a bucket that very many texts share
     several = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared")
-    return keys.join(several, "key")
+    return _narrowed(keys, "key", several).join(several, "key")
 
 
 def _pivot_pairs(keys: DataFrame) -> DataFrame:
@@ -224,10 +241,11 @@ def _block_links(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFra
         a, b = _linked(similar_texts(lists.flatten().to_numpy(), owner, len(ids), similarity))
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    held = rows.select("key", "doc_id").join(sets, "doc_id")
-    counts = written(held.groupBy("key").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_TEXTS, F.sum(F.size("shingles")) / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
-    dealt = (held.join(counts, "key").withColumn("own", F.expr("int(pmod(xxhash64(doc_id), blocks))"))
+    sizes = sets.select("doc_id", F.size("shingles").alias("size"))
+    counts = written(rows.join(sizes, "doc_id").groupBy("key").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
+    dealt = (rows.select("key", "doc_id").join(_narrowed(sets, "doc_id", rows), "doc_id").join(counts, "key")
+             .withColumn("own", F.expr("int(pmod(xxhash64(doc_id), blocks))"))
              .withColumn("other", F.explode(F.expr("if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), own))"))))
     return (dealt.select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "doc_id", "shingles")
             .groupBy("key", "x", "y").applyInArrow(compare, "a bigint, b bigint"))
@@ -245,24 +263,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sketches = written(docs.withColumn("digest", F.md5(F.encode("text", "UTF-8")))
                        .mapInArrow(_sketch, "doc_id bigint, digest string, bands array<bigint>"), "sketches")
-    copies = (sketches.where(F.size("bands") > 0).groupBy("digest")
-              .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
-    texts = sketches.join(copies.withColumnRenamed("first", "doc_id"), ["digest", "doc_id"])
-    texts = written(texts.dropDuplicates(["digest"]).select("doc_id", "copies", "bands"), "texts")
+    texts = written(sketches.where(F.size("bands") > 0).groupBy("digest")
+                    .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "texts")
     keys = written(_shared(texts.select("doc_id", "copies", F.explode("bands").alias("key"))), "buckets")
 
     stars = written(_pivot_pairs(keys), "pairs")
     wanted = stars.select("a").union(stars.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    # always by shuffle: the candidates grow with the documents
-    sets = written(docs.join(wanted.hint("merge"), "doc_id", "left_semi")
+    # always by shuffle: the candidates grow with the documents; no semi-join, which Spark would put before the narrowing
+    sets = written(_narrowed(docs, "doc_id", wanted).join(wanted.hint("merge"), "doc_id")
                    .mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>"), "shingles")
     links = written(_verified(stars, sets, similarity), "links")
     still_open = written(_open_buckets(keys, components(links)), "buckets")
-    small = _verified(_all_pairs(still_open.where(F.col("n") <= SMALL_BUCKET)), sets, similarity)
+    few = still_open.where(F.col("n") <= SMALL_BUCKET)
+    small = _verified(_all_pairs(few), _narrowed(sets, "doc_id", few), similarity)
     large = _block_links(still_open.where(F.col("n") > SMALL_BUCKET), sets, similarity)
     roots = components(links.union(written(small, "links")).union(written(large, "links")))
 
-    first = (sketches.select("doc_id", "digest").join(copies.select("digest", "first"), "digest", "left")
+    first = (sketches.select("doc_id", "digest").join(texts.select("digest", F.col("doc_id").alias("first")), "digest", "left")
              .withColumn("first", F.coalesce("first", "doc_id")))
     return (first.join(roots, F.col("first") == F.col("node"), "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("root", "first")).alias("class_id")))

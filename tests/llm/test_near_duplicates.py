@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -79,6 +80,39 @@ def test_large_group_from_a_template_keeps_every_link(spark, monkeypatch):
     assert {x.doc_id: x.class_id for x in near_duplicate_classes(docs).collect()} == wanted
 
 
+def shuffle_files(spark):
+    """Size of every shuffle file that the session has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {f"{d}/{name}": os.path.getsize(f"{d}/{name}") for folder in folders for d, _, names in os.walk(folder)
+            for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+
+def test_texts_without_a_similar_one_are_not_shuffled(spark, monkeypatch):
+    rows = [(i, prose(1000 + i, 4000)) for i in range(150)]
+    rows.append((150, rows[0][1] + " edited"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).localCheckpoint()
+    before, moved, write = shuffle_files(spark), {}, neardup.written
+
+    def written(df, purpose):
+        out = write(df, purpose)
+        moved.update(shuffle_files(spark))  # now, as Spark removes files that it no longer needs
+        return out
+
+    monkeypatch.setattr(neardup, "written", written)
+    classes = {x.doc_id: x.class_id for x in near_duplicate_classes(docs).collect()}
+    assert classes == {i: i % 150 for i in range(151)}
+    assert 0 < sum(size for name, size in moved.items() if name not in before) < 0.2 * sum(len(text) for _, text in rows)
+
+
+def test_narrowed_rows_keep_every_wanted_value(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id as key", "id % 7 as other")
+    wanted = spark.range(-5000, 5000, 50).selectExpr("id as key")
+    got = neardup._narrowed(rows, "key", wanted)
+    assert got.columns == ["key", "other"]
+    assert got.join(wanted, "key").count() == 200 and got.count() < 220
+    assert neardup._narrowed(rows, "key", wanted.limit(0)).count() == 0
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = {x.doc_id: x.class_id for x in near_duplicate_classes(odd_docs).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 9, 11: 11, 12: 12, 13: 13, 14: 14}
