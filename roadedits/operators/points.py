@@ -18,6 +18,8 @@ from roadedits.functions.geo import mercator_point, point_set
 from roadedits.operators.history import HIST_SQL_CTE
 
 POINT_ARRAY = "array<struct<x:double,y:double>>"
+# The history columns that placing a version reads.
+PLACEMENT_COLUMNS = ["n_name", "id", "version", "ts", "lat", "lon", "nodes", "members"]
 
 
 def node_positions(hist: DataFrame, any_kind: bool = False) -> DataFrame:
@@ -135,15 +137,13 @@ def relation_points(hist: DataFrame, dump: DataFrame, ways: DataFrame | None = N
     if ways is None:
         named = members.filter(F.col("m.type") == "way").select(F.col("m.ref").alias("id")).distinct()
         ways = way_points(hist, dump, way_versions.join(named, "id", "left_semi"))
-    way_rows = (way_versions
-                .select(F.col("id").alias("wid"), F.col("version").alias("wver"), F.col("ts").alias("wts"))
-                .join(ways.select(F.col("id").alias("wid"), F.col("version").alias("wver"), "points"),
-                      ["wid", "wver"]))
     way_refs = (members.filter(F.col("m.type") == "way")
                 .select("rid", "rver", "at", F.col("m.ref").alias("wref")))
-    way_pts = (way_refs.join(way_rows, (F.col("wref") == F.col("wid")) & (F.col("wts") >= F.col("at")))
-               .groupBy("rid", "rver", "wref")
-               .agg(F.max_by("points", "wver").alias("points"))
+    # the version is picked by its number alone, so that the points are only joined to the one that counts
+    picked = (way_refs.join(way_versions.select(F.col("id").alias("wid"), "version", "ts"),
+                            (F.col("wref") == F.col("wid")) & (F.col("ts") >= F.col("at")))
+              .groupBy("rid", "rver", "wref").agg(F.max("version").alias("version")))
+    way_pts = (picked.join(ways.select(F.col("id").alias("wref"), "version", "points"), ["wref", "version"])
                .select("rid", "rver", F.explode("points").alias("pt")))
 
     return (node_pts.unionByName(way_pts).unionByName(_without_points(rels, "rid", "rver"))

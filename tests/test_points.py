@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadedits.functions import geo
 from roadedits.operators import history, points
+from roadedits.plans import jobs
 
 from helpers import history_df
 
@@ -86,6 +87,32 @@ def test_relation_takes_the_newest_way_version_at_or_after_it(spark):
     assert got == [_merc(spark, 31.0, 51.0)]
 
 
+def test_relation_stays_unplaced_by_a_newest_way_version_without_points(spark):
+    outer, inner = dict(type="way", ref=100, role="outer"), dict(type="way", ref=100, role="inner")
+    hist = history_df(spark, [
+        dict(n_name="relation", id=200, version=1, ts=T0, members=[outer, inner, dict(type="way", ref=None, role="")]),
+        dict(n_name="relation", id=201, version=1, ts=T2, members=[outer]),
+        dict(n_name="relation", id=202, version=1, ts=T0, members=[outer, dict(type="node", ref=1, role="")]),
+        dict(n_name="relation", id=203, version=1, ts=None, members=[outer]),
+        dict(n_name="way", id=100, version=1, ts=T0, nodes=[1]),
+        dict(n_name="way", id=100, version=2, ts=T1, nodes=None),
+        dict(n_name="node", id=1, version=1, ts=T2, lon=30.0, lat=50.0),
+    ])
+    placed = _pts(points.relation_points(hist, _dump(spark, [])))
+    assert placed == {(200, 1): None, (201, 1): None, (202, 1): [_merc(spark, 30.0, 50.0)], (203, 1): None}
+
+
+def test_relation_placement_picks_way_versions_without_their_points(spark):
+    hist = history_df(spark, [dict(n_name="way", id=1, version=1, ts=T0, nodes=[1])])
+    plan = points.relation_points(hist, _dump(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by(points" not in plan and "max(version" in plan
+
+
+def test_town_edits_store_only_the_columns_that_placement_reads(spark, data_dir):
+    plan = jobs.edit_towns(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "members#" in plan and not [c for c in ("tags#", "osm_user#", "changeset#") if c in plan]
+
+
 def test_first_writer_wins_in_dedupe(spark):
     hist = history_df(spark, [
         dict(n_name="node", id=1, version=1, ts=T0, file_seq=5, osm_user="late"),
